@@ -1,10 +1,12 @@
 """Stuck-sensor runs: maximal sequences of identical consecutive readings per device.
 
 A device's timeline is cut into chunks of ingest time so no task holds a whole
-device.  Runs are numbered inside each chunk with a lag/running-sum window;
-a small per-chunk summary (first and last reading, local run count) is then
-stitched in order per device to turn local run numbers into global ones, and
-the runs are aggregated with partial aggregation.  Time gaps never break a run.
+device.  Runs are numbered inside each chunk with a lag/running-sum window and
+summarised as pieces (one per chunk-local run).  A small per-chunk summary
+(first and last reading, local run count) is stitched in order per device to
+turn local run numbers into global ones, and pieces of one run are merged with
+an aggregation.  Time gaps never break a run.  The same pieces serve the
+streaming job, which rebuilds only the chunks a micro-batch touched.
 """
 
 from __future__ import annotations
@@ -16,47 +18,69 @@ from fleetlens.functions.columns import floor_to
 from fleetlens.schema import DEVICE
 
 ORDER = ["api_ingest_ts", "seq"]
+CHUNK = "_chunk"
+CHUNK_MS = 3_600_000
 
 
-def with_run_ids(rows: DataFrame, chunk_ms: int = 3_600_000) -> DataFrame:
-    """Add `_run`, a per-device run number increasing in (api_ingest_ts, seq) order."""
-    d = rows.withColumn("_chunk", floor_to("api_ingest_ts", chunk_ms))
-    w = Window.partitionBy(*DEVICE, "_chunk").orderBy(*ORDER)
+def local_runs(rows: DataFrame, chunk_ms: int = CHUNK_MS) -> DataFrame:
+    """Add `_chunk` and `_local`, the run number inside the device's chunk."""
+    d = rows.withColumn(CHUNK, floor_to("api_ingest_ts", chunk_ms))
+    w = Window.partitionBy(*DEVICE, CHUNK).orderBy(*ORDER)
     prev = F.lag("reading").over(w)
     change = F.when(prev.isNull() | ~F.col("reading").eqNullSafe(prev), 1).otherwise(0)
-    d = d.withColumn("_local", F.sum(change).over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    summary = d.groupBy(*DEVICE, "_chunk").agg(
-        F.min_by("reading", F.struct(*ORDER)).alias("_first_r"),
-        F.max_by("reading", F.struct(*ORDER)).alias("_last_r"),
+    return d.withColumn("_local", F.sum(change).over(w.rowsBetween(Window.unboundedPreceding, 0)))
+
+
+def pieces(local: DataFrame) -> DataFrame:
+    """One row per chunk-local run: start, end, length and reading."""
+    return (local.groupBy(*DEVICE, CHUNK, "_local")
+                 .agg(F.min("api_ingest_ts").alias("run_start_ms"), F.max("api_ingest_ts").alias("run_end_ms"),
+                      F.count(F.lit(1)).alias("run_length"), F.first("reading").alias("reading")))
+
+
+def chunk_offsets(piece_rows: DataFrame) -> DataFrame:
+    """Per (device, chunk): the offset that turns local run numbers into global ones.
+
+    A chunk whose first reading equals the previous chunk's last reading
+    continues that chunk's last run.
+    """
+    summary = piece_rows.groupBy(*DEVICE, CHUNK).agg(
+        F.min_by("reading", "_local").alias("_first_r"), F.max_by("reading", "_local").alias("_last_r"),
         F.max("_local").alias("_runs"))
-    per_device = Window.partitionBy(*DEVICE).orderBy("_chunk")
+    per_device = Window.partitionBy(*DEVICE).orderBy(CHUNK)
     cont = F.coalesce(F.col("_first_r").eqNullSafe(F.lag("_last_r").over(per_device)), F.lit(False))
-    summary = (summary.withColumn("_cont", cont.cast("long"))
-                      .withColumn("_runs_before", F.coalesce(
-                          F.sum("_runs").over(per_device.rowsBetween(Window.unboundedPreceding, -1)),
-                          F.lit(0)))
-                      .withColumn("_cont_upto", F.sum("_cont").over(
-                          per_device.rowsBetween(Window.unboundedPreceding, 0)))
-                      .select(*DEVICE, "_chunk",
-                              (F.col("_runs_before") - F.col("_cont_upto")).alias("_offset")))
-    return (d.join(summary, DEVICE + ["_chunk"], "inner")
-             .withColumn("_run", F.col("_offset") + F.col("_local"))
-             .drop("_chunk", "_local", "_offset"))
-
-
-def stuck_runs(rows: DataFrame, min_run: int = 5, chunk_ms: int = 3_600_000) -> DataFrame:
-    """One row per run of at least `min_run` equal readings: start, end, length, reading."""
-    runs = (with_run_ids(rows, chunk_ms)
-            .groupBy(*DEVICE, "_run")
-            .agg(F.min("api_ingest_ts").alias("run_start_ms"),
-                 F.max("api_ingest_ts").alias("run_end_ms"),
-                 F.count(F.lit(1)).alias("run_length"),
-                 F.first("reading").alias("reading")))
+    return (summary.withColumn("_cont", cont.cast("long"))
+                   .withColumn("_runs_before", F.coalesce(
+                       F.sum("_runs").over(per_device.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
+                   .withColumn("_cont_upto", F.sum("_cont").over(per_device.rowsBetween(Window.unboundedPreceding, 0)))
+                   .select(*DEVICE, CHUNK, (F.col("_runs_before") - F.col("_cont_upto")).alias("_offset")))
+
+
+def runs_from_pieces(piece_rows: DataFrame, min_run: int = 5) -> DataFrame:
+    """Merge pieces into runs and keep those of at least `min_run` rows."""
+    runs = (piece_rows.join(chunk_offsets(piece_rows), DEVICE + [CHUNK], "inner")
+                      .withColumn("_run", F.col("_offset") + F.col("_local"))
+                      .groupBy(*DEVICE, "_run")
+                      .agg(F.min("run_start_ms").alias("run_start_ms"), F.max("run_end_ms").alias("run_end_ms"),
+                           F.sum("run_length").alias("run_length"), F.first("reading").alias("reading")))
     return (runs.filter(F.col("run_length") >= F.lit(min_run))
-                .select(*DEVICE, "run_start_ms", "run_end_ms", "run_length", "reading"))
+                .select(*DEVICE, "run_start_ms", "run_end_ms", F.col("run_length").cast("long"), "reading"))
+
+
+def with_run_ids(rows: DataFrame, chunk_ms: int = CHUNK_MS) -> DataFrame:
+    """Add `_run`, a per-device run number increasing in (api_ingest_ts, seq) order."""
+    local = local_runs(rows, chunk_ms)
+    return (local.join(chunk_offsets(pieces(local)), DEVICE + [CHUNK], "inner")
+                 .withColumn("_run", F.col("_offset") + F.col("_local"))
+                 .drop(CHUNK, "_local", "_offset"))
+
+
+def stuck_runs(rows: DataFrame, min_run: int = 5, chunk_ms: int = CHUNK_MS) -> DataFrame:
+    """One row per run of at least `min_run` equal readings: start, end, length, reading."""
+    return runs_from_pieces(pieces(local_runs(rows, chunk_ms)), min_run)
 
 
-def remove_stuck(rows: DataFrame, min_run: int = 5, chunk_ms: int = 3_600_000) -> DataFrame:
+def remove_stuck(rows: DataFrame, min_run: int = 5, chunk_ms: int = CHUNK_MS) -> DataFrame:
     """Rows that are not part of a run of at least `min_run` equal readings."""
     ided = with_run_ids(rows, chunk_ms)
     long_runs = (ided.groupBy(*DEVICE, "_run").agg(F.count(F.lit(1)).alias("_len"))
