@@ -16,9 +16,8 @@ reduces to an independent TTL chain per `(device, ts)` group:
   busiest device over all tasks, since its readings carry distinct times;
 * a window over each group gives the first arrival and the group's span; groups
   that span less than the TTL keep exactly their first row (the common case);
-* only groups spanning at least the TTL (late resends) fold their sorted arrival
-  list into the chain of kept rows, on the same partitioning, with no extra
-  exchange.
+* only groups spanning at least the TTL (late resends) fold their sorted rows
+  into the chain of kept rows, reading the same exchange (no second shuffle).
 
 If some message ID is seen with several device times, the affected rows are
 connected through those IDs; their components are found by min-label
@@ -57,18 +56,31 @@ def annotate_ttl_chain(df: DataFrame, keys: list[str], ttl_ms: int = C.DEDUP_TTL
 
     Adds `_kept` (boolean) and `_hit_uuid` (for a dropped row, the uuid of the kept
     row whose memory it hit; null for kept rows).  Key columns must not be null.
+
+    One hash exchange on `keys` feeds both branches: groups whose arrivals span
+    less than the TTL keep their first row; the rare longer groups fold their
+    sorted rows into the chain of kept rows (each at least `ttl_ms` after the
+    previous one) and are exploded back.
     """
+    cols = df.columns
     w = Window.partitionBy(*keys).orderBy(*ORDER)
     whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     d = (df
          .withColumn("_first", F.first(_entry()).over(whole))
          .withColumn("_last_a", F.max("arrival_ts").over(whole))
          .withColumn("_rn", F.row_number().over(w))
-         .withColumn("_prev_seq", F.lag("seq").over(w))
          .withColumn("_long", (F.col("_last_a") - F.col("_first.a")) >= F.lit(ttl_ms)))
 
-    # Groups whose arrivals span at least the TTL: fold the sorted arrivals into
-    # the chain of kept entries (each at least ttl_ms after the previous one).
+    short = (d.filter(~F.col("_long"))
+              .withColumn(KEPT, F.col("_rn") == 1)
+              .withColumn("_hit_uuid", F.when(F.col("_rn") != 1, F.col("_first.u")))
+              .select(*cols, KEPT, "_hit_uuid"))
+
+    rest = [c for c in cols if c not in keys and c not in ("arrival_ts", "seq", "uuid")]
+    entry = F.struct(F.col("arrival_ts").alias("a"), F.col("seq").alias("s"), F.col("uuid").alias("u"),
+                     *[F.col(c) for c in rest])
+    grouped = (d.filter(F.col("_long")).groupBy(*keys)
+                .agg(F.sort_array(F.collect_list(entry)).alias("_rows")))
     empty = F.filter(F.col("_rows"), lambda x: F.lit(False))
     init = F.struct(F.lit(None).cast("long").alias("last"), empty.alias("chain"))
 
@@ -77,24 +89,24 @@ def annotate_ttl_chain(df: DataFrame, keys: list[str], ttl_ms: int = C.DEDUP_TTL
         return F.when(take, F.struct(x["a"].alias("last"),
                                      F.concat(acc["chain"], F.array(x)).alias("chain"))).otherwise(acc)
 
-    chains = (d.filter(F.col("_long"))
-              .groupBy(*keys)
-              .agg(F.sort_array(F.collect_list(_entry())).alias("_rows"))
-              .select(*keys, F.aggregate("_rows", init, step, lambda acc: acc["chain"]).alias("_chain")))
-
-    j = d.join(chains, on=keys, how="left")
-    a, s = F.col("arrival_ts"), F.col("seq")
-    in_chain = F.exists("_chain", lambda c: (c["a"] == a) & (c["s"] == s))
-    is_copy = F.coalesce(F.col("_prev_seq") == s, F.lit(False))
-    earlier = F.filter("_chain", lambda c: (c["a"] < a) | ((c["a"] == a) & (c["s"] < s)))
-    kept = F.when(~F.col("_long"), F.col("_rn") == 1).otherwise(in_chain & ~is_copy)
-    hit_uuid = (F.when(kept, F.lit(None).cast("string"))
-                .when(~F.col("_long"), F.col("_first.u"))
-                .when(in_chain, F.col("uuid"))
+    chained = grouped.withColumn("_chain", F.aggregate("_rows", init, step, lambda acc: acc["chain"]))
+
+    def decide(x, i):
+        in_chain = F.exists("_chain", lambda c: (c["a"] == x["a"]) & (c["s"] == x["s"]))
+        is_copy = F.coalesce(F.get(F.col("_rows"), i - 1)["s"] == x["s"], F.lit(False))
+        kept = in_chain & ~is_copy
+        earlier = F.filter("_chain", lambda c: (c["a"] < x["a"]) | ((c["a"] == x["a"]) & (c["s"] < x["s"])))
+        hit = (F.when(kept, F.lit(None).cast("string")).when(in_chain, x["u"])
                 .otherwise(F.try_element_at(earlier, F.lit(-1))["u"]))
-    return (j.withColumn(KEPT, kept)
-             .withColumn("_hit_uuid", hit_uuid)
-             .drop("_first", "_last_a", "_rn", "_prev_seq", "_long", "_chain"))
+        return F.struct(x.alias("r"), kept.alias("k"), hit.alias("h"))
+
+    long_rows = (chained.select(*keys, F.explode(F.transform("_rows", decide)).alias("_d"))
+                        .select(*keys, F.col("_d.r.a").alias("arrival_ts"), F.col("_d.r.s").alias("seq"),
+                                *([] if "uuid" in keys else [F.col("_d.r.u").alias("uuid")]),
+                                *[F.col(f"_d.r.{c}").alias(c) for c in rest],
+                                F.col("_d.k").alias(KEPT), F.col("_d.h").alias("_hit_uuid"))
+                        .select(*cols, KEPT, "_hit_uuid"))
+    return short.unionByName(long_rows)
 
 
 def _kept_rows(annotated: DataFrame, columns: list[str]) -> DataFrame:

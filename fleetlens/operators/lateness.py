@@ -86,85 +86,87 @@ def _combine(n0, mean0, m20, n1, mean1, m21):
     return n, mean, m2
 
 
-def firings(labelled: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Firing table and rows-with-index for labelled, deduplicated rows.
-
-    Returns `(fires, rows)`.  `rows` are the non-dropped rows with `_idx` (0 for
-    on-time rows, 1..L for accepted late rows in arrival order).  `fires` has one
-    row per (device, window, firing) with `firing`, `_cut` (rows with
-    `_idx <= _cut` are scored), `rows`, `mean`, `stddev` and `_trigger_seq`
-    (the late row that triggers it; null for the on-time firing).
+def firing_rows(labelled: DataFrame, threshold: float = C.THRESHOLD_SIGMA) -> DataFrame:
+    """Non-dropped rows with their window's firing statistics, from one exchange on (device, window).
+
+    Each row gets `_idx` (0 for on-time rows, 1..L for accepted late rows in
+    arrival order).  Rows that trigger a firing (every late row, and the first
+    on-time row for the on-time firing) carry `firing`, `_cut` (rows with
+    `_idx <= _cut` are scored in it), `_rows`, `_mean` and `_sd`.  Every row
+    carries `_hi` / `_lo`, the narrowest band over its window's firings: a row
+    inside it cannot alert in any firing.
     """
     keys = DEVICE + [WS]
     live = labelled.filter(F.col(LABEL) != F.lit(LATE_DROPPED))
-    late = live.filter(F.col(LABEL) == F.lit(LATE_ACCEPTED))
-    on_time = live.filter(F.col(LABEL) == F.lit(ON_TIME))
-
-    base = (on_time.groupBy(*keys)
-                   .agg(F.count(F.lit(1)).alias("_n0"), F.avg("reading").alias("_mean0"),
-                        (F.var_pop("reading") * F.count(F.lit(1))).alias("_m20")))
-    w = Window.partitionBy(*keys).orderBy(*["arrival_ts", "seq"])
-    run = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    late_idx = (late.withColumn("_idx", F.row_number().over(w))
-                    .withColumn("_n1", F.count(F.lit(1)).over(run))
-                    .withColumn("_mean1", F.avg("reading").over(run))
-                    .withColumn("_m21", F.var_pop("reading").over(run) * F.col("_n1")))
-    late_fires = late_idx.join(base, keys, "left").select(
-        *keys, "_idx", F.col("seq").alias("_trigger_seq"), F.col("arrival_ts").alias("_trigger_at"),
-        F.coalesce("_n0", F.lit(0)).alias("_n0"), "_mean0", "_m20", "_n1", "_mean1", "_m21")
-    n, mean, m2 = _combine(F.col("_n0"), F.col("_mean0"), F.col("_m20"),
-                           F.col("_n1"), F.col("_mean1"), F.col("_m21"))
-    late_fires = late_fires.select(
-        *keys, (F.col("_idx") + F.when(F.col("_n0") > 0, 1).otherwise(0)).cast("int").alias("firing"),
-        F.col("_idx").alias("_cut"), n.cast("long").alias("rows"), mean.alias("mean"),
-        F.sqrt(F.greatest(m2 / n, F.lit(0.0))).alias("stddev"), "_trigger_seq", "_trigger_at")
-    first_fires = base.select(
-        *keys, F.lit(1).alias("firing"), F.lit(0).cast("int").alias("_cut"),
-        F.col("_n0").cast("long").alias("rows"), F.col("_mean0").alias("mean"),
-        F.sqrt(F.greatest(F.col("_m20") / F.col("_n0"), F.lit(0.0))).alias("stddev"),
-        F.lit(None).cast("long").alias("_trigger_seq"), F.lit(None).cast("long").alias("_trigger_at"))
-    fires = first_fires.unionByName(late_fires.withColumn("_cut", F.col("_cut").cast("int")))
-    rows = on_time.withColumn("_idx", F.lit(0)).unionByName(
-        late_idx.drop("_n1", "_mean1", "_m21"))
-    return fires, rows
-
-
-def firing_alerts(fires: DataFrame, rows: DataFrame, threshold: float = C.THRESHOLD_SIGMA) -> DataFrame:
-    """One row per firing and scored row whose rounded z is above `threshold`.
-
-    Rows inside every firing's band cannot alert, so only rows outside the
-    narrowest band of their window are paired with that window's firings.
-    """
-    keys = DEVICE + [WS]
+    on = F.col(LABEL) == F.lit(ON_TIME)
+    late = F.col(LABEL) == F.lit(LATE_ACCEPTED)
+    x = F.col("reading")
+    whole = Window.partitionBy(*keys)
+    run = Window.partitionBy(*keys).orderBy("arrival_ts", "seq").rowsBetween(Window.unboundedPreceding, 0)
+    d = (live
+         .withColumn("_n0", F.count_if(on).over(whole))
+         .withColumn("_mean0", F.avg(F.when(on, x)).over(whole))
+         .withColumn("_m20", F.var_pop(F.when(on, x)).over(whole) * F.col("_n0"))
+         .withColumn("_late_upto", F.count_if(late).over(run))
+         .withColumn("_on_upto", F.count_if(on).over(run))
+         .withColumn("_mean1", F.avg(F.when(late, x)).over(run))
+         .withColumn("_m21", F.var_pop(F.when(late, x)).over(run) * F.col("_late_upto")))
+    o = F.when(F.col("_n0") > 0, 1).otherwise(0)
+    n, mean, m2 = _combine(F.col("_n0"), F.coalesce("_mean0", F.lit(0.0)), F.coalesce("_m20", F.lit(0.0)),
+                           F.col("_late_upto"), F.coalesce("_mean1", F.lit(0.0)), F.coalesce("_m21", F.lit(0.0)))
+    first_on = on & (F.col("_on_upto") == 1)
+    d = (d.withColumn("_idx", F.when(late, F.col("_late_upto")).otherwise(F.lit(0)).cast("int"))
+          .withColumn("_fires", late | first_on)
+          .withColumn("firing", F.when(late, F.col("_late_upto") + o).when(first_on, F.lit(1)).cast("int"))
+          .withColumn("_cut", F.when(F.col("_fires"), F.col("_idx")))
+          .withColumn("_rows", F.when(late, n).when(first_on, F.col("_n0")).cast("long"))
+          .withColumn("_mean", F.when(late, mean).when(first_on, F.col("_mean0")))
+          .withColumn("_sd", F.when(late, F.sqrt(F.greatest(m2 / n, F.lit(0.0))))
+                              .when(first_on, F.sqrt(F.greatest(F.col("_m20") / F.col("_n0"), F.lit(0.0))))))
     margin = threshold - 1e-6
-    bands = (fires.filter(F.col("stddev") > 0)
-                  .groupBy(*keys)
-                  .agg(F.min(F.col("mean") + F.lit(margin) * F.col("stddev")).alias("_hi"),
-                       F.max(F.col("mean") - F.lit(margin) * F.col("stddev")).alias("_lo")))
-    candidates = (rows.join(bands, keys, "inner")
-                      .filter((F.col("reading") > F.col("_hi")) | (F.col("reading") < F.col("_lo")))
-                      .drop("_hi", "_lo"))
-    paired = (candidates.alias("r")
+    scored_fire = F.col("_fires") & (F.col("_sd") > 0)
+    return (d.withColumn("_hi", F.min(F.when(scored_fire, F.col("_mean") + F.lit(margin) * F.col("_sd"))).over(whole))
+             .withColumn("_lo", F.max(F.when(scored_fire, F.col("_mean") - F.lit(margin) * F.col("_sd"))).over(whole))
+             .drop("_n0", "_mean0", "_m20", "_late_upto", "_on_upto", "_mean1", "_m21"))
+
+
+def firings(labelled: DataFrame, threshold: float = C.THRESHOLD_SIGMA) -> tuple[DataFrame, DataFrame]:
+    """`(fires, candidates)`: one row per firing, and the rows that may alert in some firing."""
+    keys = DEVICE + [WS]
+    d = firing_rows(labelled, threshold)
+    fires = d.filter(F.col("_fires")).select(
+        *keys, "firing", "_cut", F.col("_rows").alias("rows"), F.col("_mean").alias("mean"),
+        F.col("_sd").alias("stddev"), F.when(F.col(LABEL) == F.lit(LATE_ACCEPTED), F.col("arrival_ts"))
+        .alias("_trigger_at"))
+    candidates = d.filter((F.col("reading") > F.col("_hi")) | (F.col("reading") < F.col("_lo")))
+    return fires, candidates
+
+
+def firing_alerts(fires: DataFrame, candidates: DataFrame, threshold: float = C.THRESHOLD_SIGMA) -> DataFrame:
+    """One row per firing and scored row whose rounded z is above `threshold`."""
+    keys = DEVICE + [WS]
+    row_cols = [c for c in ("uuid", "ts", "api_ingest_ts", "reading", "arrival_ts", "seq", M, LABEL, "_idx")
+                if c in candidates.columns]
+    paired = (candidates.select(*keys, *row_cols).alias("r")
               .join(fires.filter(F.col("stddev") > 0).alias("f"), keys, "inner")
               .filter(F.col("r._idx") <= F.col("f._cut")))
     z = F.abs(F.col("r.reading") - F.col("f.mean")) / F.col("f.stddev")
     out = paired.select(*keys, F.col("f.firing").alias("firing"), F.col("f._trigger_at").alias("_trigger_at"),
-                        *[F.col(f"r.{c}").alias(c) for c in rows.columns if c not in keys],
-                        z.alias("z"))
+                        *[F.col(f"r.{c}").alias(c) for c in row_cols], z.alias("z"))
     return out.filter(over_threshold("z", threshold))
 
 
 def alert_lines(labelled: DataFrame, threshold: float = C.THRESHOLD_SIGMA) -> DataFrame:
     """Alerts of every firing, with `firing` and the alert `message`."""
-    fires, rows = firings(labelled)
-    return firing_alerts(fires, rows, threshold).withColumn("message", alert_message())
+    fires, candidates = firings(labelled, threshold)
+    return firing_alerts(fires, candidates, threshold).withColumn("message", alert_message())
 
 
 def window_firings(labelled: DataFrame, threshold: float = C.THRESHOLD_SIGMA) -> DataFrame:
     """One row per firing: rows scored and alerts raised."""
     keys = DEVICE + [WS]
-    fires, rows = firings(labelled)
-    counts = (firing_alerts(fires, rows, threshold)
+    fires, candidates = firings(labelled, threshold)
+    counts = (firing_alerts(fires, candidates, threshold)
               .groupBy(*keys, "firing").agg(F.count(F.lit(1)).alias("alerts")))
     return (fires.join(counts, keys + ["firing"], "left")
                  .select(*keys, "firing", "rows", F.coalesce("alerts", F.lit(0)).cast("long").alias("alerts")))

@@ -1,15 +1,15 @@
 """Per-device event-time windows and the z-score anomaly detector.
 
 A window is all rows of one device `(customer_id, device_id)` whose ingest time
-falls in `[start, start + size)`, epoch aligned.  Statistics are aggregated with
-partial (map-side) aggregation and joined back to the rows, so a busy device's
-minute is never buffered as one group and adaptive execution can split a skewed
-join partition.
+falls in `[start, start + size)`, epoch aligned.  Per-window statistics for
+reports are plain aggregations (partial, map-side); scoring uses window
+aggregates over one exchange on (device, window start), whose groups are
+bounded by one device-minute of traffic.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlens import config as C
@@ -59,13 +59,18 @@ def window_stats(rows: DataFrame, size_ms: int = C.WINDOW_MS) -> DataFrame:
 
 
 def score_by(rows: DataFrame, keys: list[str], min_count: int | None = None) -> DataFrame:
-    """Join each row to its group's stats and add z; windows under `min_count` rows get no z."""
-    stats = stats_by(rows, keys).select(*keys, "n", "mean", "stddev")
+    """Add n, mean, stddev and z per group of `keys`; groups under `min_count` rows are dropped.
+
+    Window aggregates over the group (no ordering, whole-group frame) keep this
+    to one exchange on the group keys, with no second pass over the input.
+    """
+    w = Window.partitionBy(*keys)
+    x = F.col("reading")
+    scored = (rows.withColumn("n", F.count(F.lit(1)).over(w))
+                  .withColumn("mean", F.avg(x).over(w))
+                  .withColumn("stddev", F.stddev_pop(x).over(w)))
     if min_count is not None:
-        stats = stats.filter(F.col("n") >= F.lit(min_count))
-        scored = rows.join(stats, keys, "inner")
-    else:
-        scored = rows.join(stats, keys, "inner")
+        scored = scored.filter(F.col("n") >= F.lit(min_count))
     return scored.withColumn("z", score("reading", "mean", "stddev"))
 
 
