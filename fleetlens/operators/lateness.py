@@ -130,10 +130,17 @@ def firing_rows(labelled: DataFrame, threshold: float = C.THRESHOLD_SIGMA) -> Da
              .drop("_n0", "_mean0", "_m20", "_late_upto", "_on_upto", "_mean1", "_m21"))
 
 
-def firings(labelled: DataFrame, threshold: float = C.THRESHOLD_SIGMA) -> tuple[DataFrame, DataFrame]:
-    """`(fires, candidates)`: one row per firing, and the rows that may alert in some firing."""
+def firings(labelled: DataFrame, threshold: float = C.THRESHOLD_SIGMA,
+            materialize=None) -> tuple[DataFrame, DataFrame]:
+    """`(fires, candidates)`: one row per firing, and the rows that may alert in some firing.
+
+    Both come from the same firing rows; `materialize` (for example a checkpoint)
+    lets them share one computation of those rows.
+    """
     keys = DEVICE + [WS]
     d = firing_rows(labelled, threshold)
+    if materialize is not None:
+        d = materialize(d)
     fires = d.filter(F.col("_fires")).select(
         *keys, "firing", "_cut", F.col("_rows").alias("rows"), F.col("_mean").alias("mean"),
         F.col("_sd").alias("stddev"), F.when(F.col(LABEL) == F.lit(LATE_ACCEPTED), F.col("arrival_ts"))
@@ -156,16 +163,16 @@ def firing_alerts(fires: DataFrame, candidates: DataFrame, threshold: float = C.
     return out.filter(over_threshold("z", threshold))
 
 
-def alert_lines(labelled: DataFrame, threshold: float = C.THRESHOLD_SIGMA) -> DataFrame:
+def alert_lines(labelled: DataFrame, threshold: float = C.THRESHOLD_SIGMA, materialize=None) -> DataFrame:
     """Alerts of every firing, with `firing` and the alert `message`."""
-    fires, candidates = firings(labelled, threshold)
+    fires, candidates = firings(labelled, threshold, materialize)
     return firing_alerts(fires, candidates, threshold).withColumn("message", alert_message())
 
 
-def window_firings(labelled: DataFrame, threshold: float = C.THRESHOLD_SIGMA) -> DataFrame:
+def window_firings(labelled: DataFrame, threshold: float = C.THRESHOLD_SIGMA, materialize=None) -> DataFrame:
     """One row per firing: rows scored and alerts raised."""
     keys = DEVICE + [WS]
-    fires, candidates = firings(labelled, threshold)
+    fires, candidates = firings(labelled, threshold, materialize)
     counts = (firing_alerts(fires, candidates, threshold)
               .groupBy(*keys, "firing").agg(F.count(F.lit(1)).alias("alerts")))
     return (fires.join(counts, keys + ["firing"], "left")

@@ -26,7 +26,8 @@ def lower_median(df: DataFrame, keys: list[str], value: str, out: str = "median"
     A radix selection: each level counts values per (group, high-bit prefix)
     with partial aggregation, finds the prefix holding the target position from
     a running count over that small table, and keeps only rows of that prefix
-    for the next level.  No group is ever collected into one task.
+    for the next level (checkpointed, so each level reads only the surviving
+    rows).  No group is ever collected into one task.
     """
     v = F.col(value)
     target = (df.groupBy(*keys).agg(F.count(v).alias("_n"))
@@ -46,8 +47,11 @@ def lower_median(df: DataFrame, keys: list[str], value: str, out: str = "median"
                       .select(*keys, *prefix_cols, bcol,
                               (F.col("_k") - (F.col("_cum") - F.col("_c"))).alias("_k")))
         chosen = pick
+        chosen = chosen.checkpoint()
         current = current.withColumn(bcol, bucket).join(
-            pick.select(*keys, *prefix_cols, bcol), keys + prefix_cols + [bcol], "left_semi")
+            chosen.select(*keys, *prefix_cols, bcol), keys + prefix_cols + [bcol], "left_semi")
+        if shift:
+            current = current.checkpoint()
         prefix_cols.append(bcol)
     return chosen.select(*keys, F.col(prefix_cols[-1]).alias(out))
 

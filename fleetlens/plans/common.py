@@ -18,18 +18,32 @@ def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_table(spark, data_dir, name)
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Write `df` to the session's shared checkpoint folder and continue from the files.
+
+    Used where one intermediate feeds several branches of a query, so the
+    shuffles that produced it run once; the files survive executor loss.
+    """
+    return df.checkpoint(eager=True)
+
+
 def kept(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid, deduplicated feed rows."""
     return dedup.dedup_measurements(feed(spark, data_dir))
 
 
+def kept_shared(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid, deduplicated feed rows, materialized for queries that read them twice."""
+    return materialize(kept(spark, data_dir))
+
+
 def kept_with_watermark(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deduplicated rows carrying the watermark input `max_before_ms` of their arrival.
 
     The watermark is computed over the whole feed (invalid rows and duplicates
     advance it too) before validation and deduplication drop rows.
     """
-    return dedup.dedup_measurements(lateness.with_max_before(feed(spark, data_dir)))
+    return materialize(dedup.dedup_measurements(lateness.with_max_before(feed(spark, data_dir))))
 
 
 def labelled(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,9 +51,13 @@ def labelled(spark: SparkSession, data_dir: str) -> DataFrame:
     return lateness.classify_lateness(kept_with_watermark(spark, data_dir))
 
 
-def alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def alerts_of(kept_rows: DataFrame) -> DataFrame:
     """detect_anomalies rows: lateness ignored, end of input closes every window."""
-    return windows.detect_anomalies(kept(spark, data_dir))
+    return windows.detect_anomalies(kept_rows)
+
+
+def alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return alerts_of(kept(spark, data_dir))
 
 
 def hour(c: str) -> F.Column:

@@ -9,7 +9,7 @@ from fleetlens import config as C
 from fleetlens.functions.columns import floor_to, over_threshold, score, valid_reading
 from fleetlens.operators import dedup, stuck, tenancy, windows
 from fleetlens.operators.windows import WS
-from fleetlens.plans.common import alerts, feed, kept, table
+from fleetlens.plans.common import alerts, alerts_of, feed, kept, kept_shared, table
 from fleetlens.schema import DEVICE
 
 ALERT_COLUMNS = ["customer_id", "device_id", WS, "seq", "uuid", "ts", "reading", "z"]
@@ -66,9 +66,10 @@ def top_anomalous_devices(spark: SparkSession, data_dir: str, top: int = 10) ->
 
 def systemic_anomaly_windows(spark: SparkSession, data_dir: str, systemic_share: float = 0.5) -> DataFrame:
     """Minutes in which at least `systemic_share` of the reporting devices alert."""
-    rows = windows.assign_windows(kept(spark, data_dir))
+    k = kept_shared(spark, data_dir)
+    rows = windows.assign_windows(k)
     reporting = rows.groupBy(WS).agg(F.count_distinct(*[F.col(c) for c in DEVICE]).alias("devices"))
-    alerting = (alerts(spark, data_dir).groupBy(WS)
+    alerting = (alerts_of(k).groupBy(WS)
                 .agg(F.count_distinct(*[F.col(c) for c in DEVICE]).alias("alerting")))
     return (reporting.join(alerting, WS, "inner")
             .withColumn("share", F.col("alerting") / F.col("devices"))
@@ -79,10 +80,11 @@ def systemic_anomaly_windows(spark: SparkSession, data_dir: str, systemic_share:
 def device_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per device and UTC day: reading count, range, mean and alert count."""
     day = floor_to("api_ingest_ts", C.DAY_MS).alias("day_start_ms")
-    summary = (kept(spark, data_dir).groupBy(*DEVICE, day)
+    k = kept_shared(spark, data_dir)
+    summary = (k.groupBy(*DEVICE, day)
                .agg(F.count(F.lit(1)).alias("rows"), F.min("reading").alias("min_reading"),
                     F.max("reading").alias("max_reading"), F.avg("reading").alias("mean_reading")))
-    per_day = (alerts(spark, data_dir).groupBy(*DEVICE, floor_to(WS, C.DAY_MS).alias("day_start_ms"))
+    per_day = (alerts_of(k).groupBy(*DEVICE, floor_to(WS, C.DAY_MS).alias("day_start_ms"))
                .agg(F.count(F.lit(1)).alias("alerts")))
     return (summary.join(per_day, DEVICE + ["day_start_ms"], "left")
             .withColumn("alerts", F.coalesce("alerts", F.lit(0)).cast("long")))

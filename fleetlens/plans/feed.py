@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fleetlens.functions.columns import device_key, record_text
 from fleetlens.operators import dedup, reports, windows
-from fleetlens.plans.common import feed, kept
+from fleetlens.plans.common import feed, kept_shared
 from fleetlens.schema import DEVICE
 from fleetlens.sources.tables import scan_measurements as scan, table_path
 
@@ -45,4 +45,4 @@ def silent_devices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def device_clock_skew(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per device: how far its own clock lies from ingest time (min, lower median, max)."""
-    return reports.clock_skew(kept(spark, data_dir))
+    return reports.clock_skew(kept_shared(spark, data_dir))

@@ -10,7 +10,7 @@ from fleetlens.functions.columns import floor_to
 from fleetlens.operators import dedup, lateness, windows
 from fleetlens.operators.lateness import LABEL, LATE_ACCEPTED, LATE_DROPPED, ON_TIME
 from fleetlens.operators.windows import WS
-from fleetlens.plans.common import feed, labelled
+from fleetlens.plans.common import feed, labelled, materialize
 from fleetlens.schema import DEVICE, FEED_COLUMNS
 from fleetlens.sources import sinks
 from fleetlens.sources.workspace import run_folder
@@ -41,12 +41,12 @@ def late_data_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def window_firings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every firing of every device window with the rows scored and alerts raised."""
-    return lateness.window_firings(labelled(spark, data_dir))
+    return lateness.window_firings(labelled(spark, data_dir), materialize=materialize)
 
 
 def job_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alert lines of every firing, with the time each firing is emitted (`_trigger_at`)."""
-    return lateness.alert_lines(labelled(spark, data_dir))
+    return lateness.alert_lines(labelled(spark, data_dir), materialize=materialize)
 
 
 def anomaly_detection_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,8 +66,7 @@ def anomaly_detection_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def firing_latencies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alert lines with `latency_ms`: emission time of their firing minus their ingest time."""
     f = feed(spark, data_dir)
-    al = lateness.alert_lines(lateness.classify_lateness(
-        dedup.dedup_measurements(lateness.with_max_before(f))))
+    al = materialize(job_alerts(spark, data_dir))
     ends = al.filter(F.col("_trigger_at").isNull()).select((F.col(WS) + F.lit(C.WINDOW_MS)).alias("window_end_ms"))
     emit = lateness.on_time_emit_times(f, ends)
     al = al.withColumn("window_end_ms", F.col(WS) + F.lit(C.WINDOW_MS))

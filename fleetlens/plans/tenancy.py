@@ -9,7 +9,7 @@ from fleetlens import config as C
 from fleetlens.functions.columns import floor_to
 from fleetlens.operators import tenancy
 from fleetlens.operators.windows import WS
-from fleetlens.plans.common import alerts, feed, hour, kept, table
+from fleetlens.plans.common import alerts_of, feed, hour, kept_shared, table
 from fleetlens.schema import DEVICE
 
 
@@ -56,9 +56,10 @@ def tenant_daily_usage(spark: SparkSession, data_dir: str) -> DataFrame:
 
     raw = feed(spark, data_dir).groupBy("customer_id", day("api_ingest_ts")).agg(
         F.count(F.lit(1)).alias("raw_rows"))
-    k = kept(spark, data_dir).groupBy("customer_id", day("api_ingest_ts")).agg(
+    kept_rows = kept_shared(spark, data_dir)
+    k = kept_rows.groupBy("customer_id", day("api_ingest_ts")).agg(
         F.count(F.lit(1)).alias("kept_rows"), F.count_distinct("device_id").alias("devices"))
-    a = alerts(spark, data_dir).groupBy("customer_id", day(WS)).agg(F.count(F.lit(1)).alias("alerts"))
+    a = alerts_of(kept_rows).groupBy("customer_id", day(WS)).agg(F.count(F.lit(1)).alias("alerts"))
     out = (raw.join(k, ["customer_id", "day_start_ms"], "left")
               .join(a, ["customer_id", "day_start_ms"], "left"))
     out = tenancy.with_tier(out, table(spark, data_dir, "tier_catalog"))
@@ -71,11 +72,12 @@ def tenant_daily_usage(spark: SparkSession, data_dir: str) -> DataFrame:
 def anomaly_rate_by_tier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Anomaly rate per tenant tier and hour, with reporting and alerting device counts."""
     catalog = table(spark, data_dir, "tier_catalog")
-    rows = tenancy.with_tier(kept(spark, data_dir), catalog)
+    kept_rows = kept_shared(spark, data_dir)
+    rows = tenancy.with_tier(kept_rows, catalog)
     per = (rows.groupBy("tier", hour("api_ingest_ts").alias("hour_start_ms"))
                .agg(F.count(F.lit(1)).alias("rows"),
                     F.count_distinct(*[F.col(c) for c in DEVICE]).alias("devices")))
-    al = tenancy.with_tier(alerts(spark, data_dir), catalog)
+    al = tenancy.with_tier(alerts_of(kept_rows), catalog)
     per_alerts = (al.groupBy("tier", hour("api_ingest_ts").alias("hour_start_ms"))
                     .agg(F.count(F.lit(1)).alias("alerts"),
                          F.count_distinct(*[F.col(c) for c in DEVICE]).alias("alerting_devices")))
