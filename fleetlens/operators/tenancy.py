@@ -160,3 +160,64 @@ def circuit_breaker(classified: DataFrame, per_ms: int = 600_000, max_reject_rat
     return (d.join(tripped, ["customer_id", "interval_start_ms"], "left")
              .withColumn("blocked", F.coalesce("_trip", F.lit(False)))
              .drop("_trip"))
+
+
+def hourly_load(feed: DataFrame, period_ms: int = C.HOUR_MS) -> DataFrame:
+    """Rows per tenant and ingest hour (one row per active tenant hour)."""
+    return (feed.groupBy("customer_id", floor_to("api_ingest_ts", period_ms).alias("hour_start_ms"))
+                .agg(F.count(F.lit(1)).alias("rows")))
+
+
+def load_forecast(load: DataFrame, recent: int = 3, period_ms: int = C.HOUR_MS,
+                  season_ms: int = C.DAY_MS, weight: float = 0.5) -> DataFrame:
+    """Next-period row forecast per tenant and period from its own history.
+
+    The forecast blends the mean of the tenant's last `recent` periods (this one
+    included) with the same period one season earlier (the daily profile) when
+    that period was active; otherwise it is the recent mean.  Missing periods
+    count as zero load.  `actual_next_rows` is the next period's observed load
+    (0 if none, null after the last period), so the error can be tracked.
+    """
+    # Dense per-tenant timeline between its first and last active period (bounded: tenants x periods).
+    span = load.groupBy("customer_id").agg(F.min("hour_start_ms").alias("_first"),
+                                           F.max("hour_start_ms").alias("_last"))
+    grid = span.select("customer_id", F.explode(F.sequence("_first", "_last", F.lit(period_ms).cast("long")))
+                       .alias("hour_start_ms"))
+    dense = (grid.join(load, ["customer_id", "hour_start_ms"], "left")
+                 .withColumn("rows", F.coalesce("rows", F.lit(0)).cast("long")))
+    w = Window.partitionBy("customer_id").orderBy("hour_start_ms")
+    recent_mean = F.avg("rows").over(w.rowsBetween(-(recent - 1), 0))
+    seasonal = F.lag("rows", int(season_ms // period_ms) - 1).over(w)
+    forecast = F.when(seasonal.isNotNull(), F.lit(weight) * recent_mean + F.lit(1 - weight) * seasonal) \
+                .otherwise(recent_mean)
+    out = (dense.withColumn("forecast_next_rows", forecast)
+                .withColumn("actual_next_rows", F.lead("rows").over(w))
+                .withColumn("abs_error", F.abs(F.col("forecast_next_rows") - F.col("actual_next_rows"))))
+    return out.select("customer_id", "hour_start_ms", "rows", "forecast_next_rows", "actual_next_rows", "abs_error")
+
+
+def rebalance(load: DataFrame, capacity_rows: int = 1000, max_tiers: int = 8) -> DataFrame:
+    """Tier layout per period that follows overall throughput.
+
+    Each period gets `tiers = clamp(ceil(total / capacity_rows), 1, max_tiers)`
+    tiers; tenants, heaviest first, fill the tiers in order so each tier carries
+    about `total / tiers` rows (tier 1 holds the heaviest tenants).  `moved` marks
+    a tenant whose tier index differs from its previous active period, and
+    `tiers_changed` a period whose tier count differs from the previous period.
+    """
+    per_hour = Window.partitionBy("hour_start_ms")
+    by_load = per_hour.orderBy(F.col("rows").desc(), F.col("customer_id"))
+    d = (load.withColumn("_total", F.sum("rows").over(per_hour))
+             .withColumn("tiers", F.least(F.greatest(F.ceil(F.col("_total") / F.lit(capacity_rows)), F.lit(1)),
+                                          F.lit(max_tiers)).cast("int"))
+             .withColumn("_before", F.coalesce(F.sum("rows").over(by_load.rowsBetween(Window.unboundedPreceding, -1)),
+                                               F.lit(0)))
+             .withColumn("tier_index", (F.floor(F.col("_before") * F.col("tiers") / F.col("_total")) + 1).cast("int")))
+    tenant = Window.partitionBy("customer_id").orderBy("hour_start_ms")
+    hours = (d.select("hour_start_ms", "tiers").distinct()
+              .withColumn("_prev_tiers", F.lag("tiers").over(Window.orderBy("hour_start_ms"))))
+    return (d.withColumn("_prev_index", F.lag("tier_index").over(tenant))
+             .withColumn("moved", F.coalesce(F.col("_prev_index") != F.col("tier_index"), F.lit(False)))
+             .join(hours.select("hour_start_ms", "_prev_tiers"), "hour_start_ms", "inner")
+             .withColumn("tiers_changed", F.coalesce(F.col("_prev_tiers") != F.col("tiers"), F.lit(False)))
+             .select("customer_id", "hour_start_ms", "rows", "tiers", "tier_index", "moved", "tiers_changed"))

@@ -86,3 +86,14 @@ def anomaly_rate_by_tier(spark: SparkSession, data_dir: str) -> DataFrame:
                       F.coalesce("alerts", F.lit(0)).alias("alerts"),
                       (F.coalesce("alerts", F.lit(0)) / F.col("rows")).alias("anomaly_rate"),
                       "devices", F.coalesce("alerting_devices", F.lit(0)).alias("alerting_devices"))
+
+
+def tenant_load_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each tenant's next-hour row count forecast from its recent and same-hour-yesterday load."""
+    return tenancy.load_forecast(tenancy.hourly_load(feed(spark, data_dir)))
+
+
+def tier_rebalance(spark: SparkSession, data_dir: str, capacity_rows: int = 1000,
+                   max_tiers: int = 8) -> DataFrame:
+    """Tier count and tenant tier per hour, following overall throughput."""
+    return tenancy.rebalance(tenancy.hourly_load(feed(spark, data_dir)), capacity_rows, max_tiers)
