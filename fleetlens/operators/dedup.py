@@ -16,8 +16,9 @@ reduces to an independent TTL chain per `(device, ts)` group:
   busiest device over all tasks, since its readings carry distinct times;
 * a window over each group gives the first arrival and the group's span; groups
   that span less than the TTL keep exactly their first row (the common case);
-* only groups spanning at least the TTL (late resends) fold their sorted rows
-  into the chain of kept rows, reading the same exchange (no second shuffle).
+* only rows of groups spanning at least the TTL (late resends) go through the
+  chain search: per TTL bucket, each entry's successor (first entry at least a
+  TTL later), then pointer doubling from each group's first entry.
 
 If some message ID is seen with several device times, the affected rows are
 connected through those IDs; their components are found by min-label
@@ -32,7 +33,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fleetlens import config as C
-from fleetlens.functions.columns import valid_reading
+from fleetlens.functions.columns import floor_to, valid_reading
 from fleetlens.schema import DEVICE
 
 ORDER = ["arrival_ts", "seq"]
@@ -51,16 +52,106 @@ def _entry() -> F.Column:
     return F.struct(F.col("arrival_ts").alias("a"), F.col("seq").alias("s"), F.col("uuid").alias("u"))
 
 
+def _chain_next(entries: DataFrame, keys: list[str], ttl_ms: int) -> DataFrame:
+    """For each entry (keys, a, s, u): the first entry of its group arriving at least ttl_ms later.
+
+    Entries are cut into buckets of ttl_ms arrival time.  The successor of an
+    entry of bucket B is either in bucket B + ttl (found by a running "last
+    entry" over that bucket, with the entry's threshold inserted as a probe) or
+    the first entry of the first non-empty bucket after it.  Every window covers
+    one bucket of one group, so no task holds a whole group.
+    """
+    e = entries.withColumn("_B", floor_to("a", ttl_ms))
+    entry = F.struct("a", "s", "u")
+    mine = e.select(*keys, "_B", F.col("a").alias("_v"), entry.alias("_e"), F.lit(False).alias("_probe"),
+                    F.col("s").alias("_o"), F.lit(None).cast("struct<a:bigint,s:bigint>").alias("_from"))
+    probes = e.select(*keys, (F.col("_B") + F.lit(ttl_ms)).alias("_B"), (F.col("a") + F.lit(ttl_ms)).alias("_v"),
+                      F.lit(None).cast(mine.schema["_e"].dataType).alias("_e"), F.lit(True).alias("_probe"),
+                      F.col("s").alias("_o"), F.struct("a", "s").alias("_from"))
+    down = (Window.partitionBy(*keys, "_B")
+            .orderBy(F.col("_v").desc(), F.col("_probe").asc(), F.col("_o").desc())
+            .rowsBetween(Window.unboundedPreceding, 0))
+    near = (mine.unionByName(probes)
+                .withColumn("_nx", F.last("_e", ignorenulls=True).over(down))
+                .filter(F.col("_probe"))
+                .select(*keys, (F.col("_B") - F.lit(ttl_ms)).alias("_B"), "_from", "_nx"))
+    firsts = e.groupBy(*keys, "_B").agg(F.min(entry).alias("_first"))
+    by_bucket = Window.partitionBy(*keys).orderBy("_B")
+    l1, l2 = F.lead(F.struct("_B", "_first"), 1).over(by_bucket), F.lead(F.struct("_B", "_first"), 2).over(by_bucket)
+    far = firsts.select(*keys, "_B", F.when(l1["_B"] > F.col("_B") + F.lit(ttl_ms), l1["_first"])
+                        .otherwise(l2["_first"]).alias("_far"))
+    return (near.join(far, keys + ["_B"], "left")
+                .select(*keys, "_from", F.coalesce("_nx", "_far").alias("_next")))
+
+
+def _chain(entries: DataFrame, keys: list[str], ttl_ms: int, max_rounds: int = 64) -> DataFrame:
+    """Kept entries (keys, a, s, u) of each group: its first entry and every successor after it.
+
+    Pointer doubling: the kept set S starts with each group's first entry and
+    absorbs J(S), where J jumps 2^j successors ahead and is squared each round;
+    after k rounds S holds the first 2^k chain members.  A few small joins per
+    round; it stops when no group's chain grows.
+    """
+    jump = (_chain_next(entries, keys, ttl_ms).filter(F.col("_next").isNotNull())
+            .select(*keys, F.col("_from.a").alias("a"), F.col("_from.s").alias("s"), "_next")).checkpoint()
+    kept = (entries.groupBy(*keys).agg(F.min(F.struct("a", "s", "u")).alias("_e"))
+                   .select(*keys, "_e.a", "_e.s", "_e.u")).checkpoint()
+    size = kept.count()
+    for _ in range(max_rounds):
+        reached = kept.join(jump, keys + ["a", "s"], "inner").select(*keys, "_next.a", "_next.s", "_next.u")
+        grown = kept.unionByName(reached).dropDuplicates(keys + ["a", "s"]).checkpoint()
+        new_size = grown.count()
+        kept = grown
+        if new_size == size:
+            break
+        size = new_size
+        nxt = jump.select(*keys, F.col("a").alias("_na"), F.col("s").alias("_ns"), F.col("_next").alias("_n2"))
+        jump = (jump.join(nxt, [*keys], "inner")
+                    .filter((F.col("_next.a") == F.col("_na")) & (F.col("_next.s") == F.col("_ns")))
+                    .select(*keys, "a", "s", F.col("_n2").alias("_next"))).checkpoint()
+    return kept
+
+
+def _decide_long(rows: DataFrame, keys: list[str], ttl_ms: int) -> DataFrame:
+    """Kept flag and hit uuid for all rows of groups spanning at least the TTL."""
+    cols = rows.columns
+    entries = rows.select(*keys, F.col("arrival_ts").alias("a"), F.col("seq").alias("s"),
+                          F.col("uuid").alias("u")).dropDuplicates(keys + ["a", "s"])
+    kept = _chain(entries, keys, ttl_ms)
+    # A dropped row's remembered entry arrived less than ttl_ms before it: same or previous bucket.
+    marks = kept.select(*keys, "a", "s", F.struct("a", "s", "u").alias("_k"))
+    marks = (marks.withColumn("_B", floor_to("a", ttl_ms))
+                  .unionByName(marks.withColumn("_B", floor_to("a", ttl_ms) + F.lit(ttl_ms))))
+    data = rows.withColumn("_B", floor_to("arrival_ts", ttl_ms))
+    both = (data.select(*cols, "_B", F.col("arrival_ts").alias("a"), F.col("seq").alias("s"),
+                        F.lit(1).alias("_kind"), F.lit(None).cast(marks.schema["_k"].dataType).alias("_k"))
+            .unionByName(marks.select(*[F.col(c) if c in keys else F.lit(None).cast(rows.schema[c].dataType).alias(c)
+                                        for c in cols],
+                                      "_B", "a", "s", F.lit(0).alias("_kind"), "_k")))
+    w = Window.partitionBy(*keys, "_B").orderBy("a", "s", "_kind")
+    both = (both.withColumn("_in_force", F.last("_k", ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, 0)))
+                .withColumn("_prev_kind", F.lag("_kind").over(w))
+                .withColumn("_prev_s", F.lag("s").over(w))
+                .filter(F.col("_kind") == 1))
+    is_self = (F.col("_in_force.a") == F.col("a")) & (F.col("_in_force.s") == F.col("s"))
+    first_copy = ~F.coalesce((F.col("_prev_kind") == 1) & (F.col("_prev_s") == F.col("s")), F.lit(False))
+    kept_flag = F.coalesce(is_self & first_copy, F.lit(False))
+    return (both.withColumn(KEPT, kept_flag)
+                .withColumn("_hit_uuid", F.when(~F.col(KEPT), F.col("_in_force.u")))
+                .select(*cols, KEPT, "_hit_uuid"))
+
+
 def annotate_ttl_chain(df: DataFrame, keys: list[str], ttl_ms: int = C.DEDUP_TTL_MS) -> DataFrame:
     """Mark each row kept or dropped by a per-`keys` memory of kept rows' arrival times.
 
     Adds `_kept` (boolean) and `_hit_uuid` (for a dropped row, the uuid of the kept
     row whose memory it hit; null for kept rows).  Key columns must not be null.
 
-    One hash exchange on `keys` feeds both branches: groups whose arrivals span
-    less than the TTL keep their first row; the rare longer groups fold their
-    sorted rows into the chain of kept rows (each at least `ttl_ms` after the
-    previous one) and are exploded back.
+    One hash exchange on `keys` gives each group's first arrival and span.
+    Groups spanning less than the TTL keep their first row (the common case).
+    Rows of the rare longer groups go through a bucketed successor search and
+    pointer doubling (`_chain`), so even a group holding a large share of all
+    rows is never gathered in one task.
     """
     cols = df.columns
     w = Window.partitionBy(*keys).orderBy(*ORDER)
@@ -70,43 +161,14 @@ def annotate_ttl_chain(df: DataFrame, keys: list[str], ttl_ms: int = C.DEDUP_TTL
          .withColumn("_last_a", F.max("arrival_ts").over(whole))
          .withColumn("_rn", F.row_number().over(w))
          .withColumn("_long", (F.col("_last_a") - F.col("_first.a")) >= F.lit(ttl_ms)))
-
     short = (d.filter(~F.col("_long"))
               .withColumn(KEPT, F.col("_rn") == 1)
               .withColumn("_hit_uuid", F.when(F.col("_rn") != 1, F.col("_first.u")))
               .select(*cols, KEPT, "_hit_uuid"))
-
-    rest = [c for c in cols if c not in keys and c not in ("arrival_ts", "seq", "uuid")]
-    entry = F.struct(F.col("arrival_ts").alias("a"), F.col("seq").alias("s"), F.col("uuid").alias("u"),
-                     *[F.col(c) for c in rest])
-    grouped = (d.filter(F.col("_long")).groupBy(*keys)
-                .agg(F.sort_array(F.collect_list(entry)).alias("_rows")))
-    empty = F.filter(F.col("_rows"), lambda x: F.lit(False))
-    init = F.struct(F.lit(None).cast("long").alias("last"), empty.alias("chain"))
-
-    def step(acc, x):
-        take = acc["last"].isNull() | ((x["a"] - acc["last"]) >= F.lit(ttl_ms))
-        return F.when(take, F.struct(x["a"].alias("last"),
-                                     F.concat(acc["chain"], F.array(x)).alias("chain"))).otherwise(acc)
-
-    chained = grouped.withColumn("_chain", F.aggregate("_rows", init, step, lambda acc: acc["chain"]))
-
-    def decide(x, i):
-        in_chain = F.exists("_chain", lambda c: (c["a"] == x["a"]) & (c["s"] == x["s"]))
-        is_copy = F.coalesce(F.get(F.col("_rows"), i - 1)["s"] == x["s"], F.lit(False))
-        kept = in_chain & ~is_copy
-        earlier = F.filter("_chain", lambda c: (c["a"] < x["a"]) | ((c["a"] == x["a"]) & (c["s"] < x["s"])))
-        hit = (F.when(kept, F.lit(None).cast("string")).when(in_chain, x["u"])
-                .otherwise(F.try_element_at(earlier, F.lit(-1))["u"]))
-        return F.struct(x.alias("r"), kept.alias("k"), hit.alias("h"))
-
-    long_rows = (chained.select(*keys, F.explode(F.transform("_rows", decide)).alias("_d"))
-                        .select(*keys, F.col("_d.r.a").alias("arrival_ts"), F.col("_d.r.s").alias("seq"),
-                                *([] if "uuid" in keys else [F.col("_d.r.u").alias("uuid")]),
-                                *[F.col(f"_d.r.{c}").alias(c) for c in rest],
-                                F.col("_d.k").alias(KEPT), F.col("_d.h").alias("_hit_uuid"))
-                        .select(*cols, KEPT, "_hit_uuid"))
-    return short.unionByName(long_rows)
+    long_rows = d.filter(F.col("_long")).select(*cols).checkpoint()
+    if long_rows.isEmpty():
+        return short
+    return short.unionByName(_decide_long(long_rows, keys, ttl_ms))
 
 
 def _kept_rows(annotated: DataFrame, columns: list[str]) -> DataFrame:

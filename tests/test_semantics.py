@@ -235,3 +235,19 @@ def test_shuffled_input_gives_same_alerts(spark):
     a = kept_seqs(windows.detect_anomalies(dedup.dedup_measurements(df)))
     b = kept_seqs(windows.detect_anomalies(dedup.dedup_measurements(df.repartition(3))))
     assert a == b == [40]
+
+
+def test_long_resend_chain_matches_model(spark):
+    # One device time resent every 7 minutes for three hours, plus copies and a second uuid per step.
+    rows = []
+    for i in range(26):
+        rows.append(dict(uuid=f"a{i}", ts=5, arrival_ts=i * 420_000))
+        if i % 4 == 0:
+            rows.append(dict(uuid=f"a{i}", ts=5, arrival_ts=i * 420_000))
+        rows.append(dict(uuid=f"b{i}", ts=5, arrival_ts=i * 420_000 + 599_999))
+    full = [dict(r, customer_id="c0", device_id="d0", api_ingest_ts=r["arrival_ts"], reading=20.0, seq=i)
+            for i, r in enumerate(rows)]
+    model, hits = M.dedup(full)
+    df = feed_df(spark, full)
+    ann = {r["seq"]: (r[dedup.KEPT], r[dedup.HIT]) for r in rows_of(dedup.annotate_dedup(df))}
+    assert ann == {r["seq"]: (id(r) not in hits, hits.get(id(r))) for r in full}
