@@ -84,13 +84,27 @@ def tier_moves(feed: DataFrame, heavy: float = 0.05, medium: float = 0.01,
                .select("customer_id", "hour_start_ms", "from_tier", F.col("tier").alias("to_tier")))
 
 
-def rate_limit(feed: DataFrame, limit: int = 50, per_ms: int = C.WINDOW_MS) -> DataFrame:
-    """Position of each row among its tenant's rows of the interval, in arrival order."""
-    m = floor_to("api_ingest_ts", per_ms)
-    d = feed.withColumn("minute_start_ms", m)
-    w = Window.partitionBy("customer_id", "minute_start_ms").orderBy("arrival_ts", "seq")
-    return (d.withColumn("position", F.row_number().over(w).cast("long"))
-             .withColumn("admitted", F.col("position") <= F.lit(limit)))
+def rate_limit(feed: DataFrame, limit: int = 50, per_ms: int = C.WINDOW_MS, slice_ms: int = 1000) -> DataFrame:
+    """Position of each row among its tenant's rows of the interval, in arrival order.
+
+    A busy tenant's minute is split by arrival second: rows are numbered inside
+    each (tenant, minute, second) slice, and the counts of earlier slices come
+    from a small per-slice table with a running sum, so no task numbers a whole
+    tenant-minute.  Copies of one row take consecutive places.
+    """
+    d = (feed.withColumn("minute_start_ms", floor_to("api_ingest_ts", per_ms))
+             .withColumn("_slice", floor_to("arrival_ts", slice_ms)))
+    keys = ["customer_id", "minute_start_ms"]
+    counts = d.groupBy(*keys, "_slice").agg(F.count(F.lit(1)).alias("_n"))
+    before = (counts.withColumn("_before", F.coalesce(F.sum("_n").over(
+                  Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
+                    .select(*keys, "_slice", "_before"))
+    w = Window.partitionBy(*keys, "_slice").orderBy("arrival_ts", "seq")
+    return (d.withColumn("_pos", F.row_number().over(w))
+             .join(before, keys + ["_slice"], "inner")
+             .withColumn("position", (F.col("_before") + F.col("_pos")).cast("long"))
+             .withColumn("admitted", F.col("position") <= F.lit(limit))
+             .drop("_slice", "_pos", "_before"))
 
 
 def device_types(registry: DataFrame, profiles: DataFrame) -> DataFrame:
