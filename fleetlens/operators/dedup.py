@@ -141,7 +141,59 @@ def _decide_long(rows: DataFrame, keys: list[str], ttl_ms: int) -> DataFrame:
                 .select(*cols, KEPT, "_hit_uuid"))
 
 
-def annotate_ttl_chain(df: DataFrame, keys: list[str], ttl_ms: int = C.DEDUP_TTL_MS) -> DataFrame:
+# Largest long-span group that is folded as one sorted array in a task (about 100 bytes a row).
+COLLECT_MAX_ROWS = 100_000
+
+_PROFILE = object()
+
+
+def _decide_long_collected(d: DataFrame, keys: list[str], ttl_ms: int, cols: list[str]) -> DataFrame:
+    """Kept flag and hit uuid for rows of long groups, folding each group's sorted rows."""
+    rest = [c for c in cols if c not in keys and c not in ("arrival_ts", "seq", "uuid")]
+    entry = F.struct(F.col("arrival_ts").alias("a"), F.col("seq").alias("s"), F.col("uuid").alias("u"),
+                     *[F.col(c) for c in rest])
+    grouped = d.groupBy(*keys).agg(F.sort_array(F.collect_list(entry)).alias("_rows"))
+    empty = F.filter(F.col("_rows"), lambda x: F.lit(False))
+    init = F.struct(F.lit(None).cast("long").alias("last"), empty.alias("chain"))
+
+    def step(acc, x):
+        take = acc["last"].isNull() | ((x["a"] - acc["last"]) >= F.lit(ttl_ms))
+        return F.when(take, F.struct(x["a"].alias("last"),
+                                     F.concat(acc["chain"], F.array(x)).alias("chain"))).otherwise(acc)
+
+    chained = grouped.withColumn("_chain", F.aggregate("_rows", init, step, lambda acc: acc["chain"]))
+
+    def decide(x, i):
+        in_chain = F.exists("_chain", lambda c: (c["a"] == x["a"]) & (c["s"] == x["s"]))
+        is_copy = F.coalesce(F.get(F.col("_rows"), i - 1)["s"] == x["s"], F.lit(False))
+        kept = in_chain & ~is_copy
+        earlier = F.filter("_chain", lambda c: (c["a"] < x["a"]) | ((c["a"] == x["a"]) & (c["s"] < x["s"])))
+        hit = (F.when(kept, F.lit(None).cast("string")).when(in_chain, x["u"])
+                .otherwise(F.try_element_at(earlier, F.lit(-1))["u"]))
+        return F.struct(x.alias("r"), kept.alias("k"), hit.alias("h"))
+
+    return (chained.select(*keys, F.explode(F.transform("_rows", decide)).alias("_d"))
+                   .select(*keys, F.col("_d.r.a").alias("arrival_ts"), F.col("_d.r.s").alias("seq"),
+                           *([] if "uuid" in keys else [F.col("_d.r.u").alias("uuid")]),
+                           *[F.col(f"_d.r.{c}").alias(c) for c in rest],
+                           F.col("_d.k").alias(KEPT), F.col("_d.h").alias("_hit_uuid"))
+                   .select(*cols, KEPT, "_hit_uuid"))
+
+
+def largest_long_group(df: DataFrame, keys: list[str], ttl_ms: int = C.DEDUP_TTL_MS) -> int | None:
+    """Row count of the largest `keys` group whose arrivals span at least `ttl_ms` (None if none)."""
+    return _long_group_stat(df, keys, ttl_ms).first()[0]
+
+
+def _long_group_stat(df: DataFrame, keys: list[str], ttl_ms: int) -> DataFrame:
+    return (df.groupBy(*keys)
+              .agg(F.count(F.lit(1)).alias("_n"), (F.max("arrival_ts") - F.min("arrival_ts")).alias("_span"))
+              .filter(F.col("_span") >= F.lit(ttl_ms))
+              .agg(F.max("_n").alias("_largest")))
+
+
+def annotate_ttl_chain(df: DataFrame, keys: list[str], ttl_ms: int = C.DEDUP_TTL_MS,
+                       largest_long=_PROFILE) -> DataFrame:
     """Mark each row kept or dropped by a per-`keys` memory of kept rows' arrival times.
 
     Adds `_kept` (boolean) and `_hit_uuid` (for a dropped row, the uuid of the kept
@@ -149,10 +201,14 @@ def annotate_ttl_chain(df: DataFrame, keys: list[str], ttl_ms: int = C.DEDUP_TTL
 
     One hash exchange on `keys` gives each group's first arrival and span.
     Groups spanning less than the TTL keep their first row (the common case).
-    Rows of the rare longer groups go through a bucketed successor search and
-    pointer doubling (`_chain`), so even a group holding a large share of all
-    rows is never gathered in one task.
+    The rare longer groups are folded as sorted arrays when the largest is
+    known (from `largest_long`, or a small profiling job) to hold at most
+    COLLECT_MAX_ROWS rows; otherwise their rows go through a bucketed successor
+    search and pointer doubling (`_chain`), so a group holding a large share of
+    all rows is never gathered in one task.
     """
+    if largest_long is _PROFILE:
+        largest_long = largest_long_group(df, keys, ttl_ms)
     cols = df.columns
     w = Window.partitionBy(*keys).orderBy(*ORDER)
     whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -165,9 +221,11 @@ def annotate_ttl_chain(df: DataFrame, keys: list[str], ttl_ms: int = C.DEDUP_TTL
               .withColumn(KEPT, F.col("_rn") == 1)
               .withColumn("_hit_uuid", F.when(F.col("_rn") != 1, F.col("_first.u")))
               .select(*cols, KEPT, "_hit_uuid"))
-    long_rows = d.filter(F.col("_long")).select(*cols).checkpoint()
-    if long_rows.isEmpty():
+    if largest_long is None:
         return short
+    if largest_long <= COLLECT_MAX_ROWS:
+        return short.unionByName(_decide_long_collected(d.filter(F.col("_long")), keys, ttl_ms, cols))
+    long_rows = d.filter(F.col("_long")).select(*cols).checkpoint()
     return short.unionByName(_decide_long(long_rows, keys, ttl_ms))
 
 
@@ -187,10 +245,21 @@ def dedup_by_device_ts(df: DataFrame, ttl_ms: int = C.DEDUP_TTL_MS) -> DataFrame
 
 def has_rebound_uuids(df: DataFrame) -> bool:
     """True if some message ID of a device appears with more than one device time."""
-    return (df.groupBy(*DEVICE, "uuid")
-              .agg(F.min("ts").alias("lo"), F.max("ts").alias("hi"))
-              .filter(F.col("lo") != F.col("hi"))
-              .limit(1).count() > 0)
+    return profile(df)[0]
+
+
+def profile(df: DataFrame, ttl_ms: int = C.DEDUP_TTL_MS) -> tuple[bool, int | None]:
+    """(some message ID of a device has several device times, largest long (device, ts) group).
+
+    One small job over four columns, both facts from partial aggregations.
+    """
+    rebound = (df.groupBy(*DEVICE, "uuid")
+                 .agg((F.min("ts") != F.max("ts")).cast("long").alias("_r"))
+                 .agg(F.max("_r").alias("_v")).withColumn("_what", F.lit("rebound")))
+    longest = _long_group_stat(df, DEVICE + ["ts"], ttl_ms).select(
+        F.col("_largest").alias("_v"), F.lit("long").alias("_what"))
+    facts = {r["_what"]: r["_v"] for r in rebound.unionByName(longest).collect()}
+    return bool(facts.get("rebound") or 0), facts.get("long")
 
 
 def _components(df: DataFrame, max_rounds: int = 64) -> DataFrame:
@@ -250,15 +319,16 @@ def annotate_dedup(valid: DataFrame, ttl_ms: int = C.DEDUP_TTL_MS) -> DataFrame:
     message ID, whether or not its ts also matches; 'ts' otherwise).
     """
     cols = valid.columns
+    rebound, largest = profile(valid, ttl_ms)
 
-    def fast(df: DataFrame) -> DataFrame:
-        ann = annotate_ttl_chain(df, DEVICE + ["ts"], ttl_ms)
+    def fast(df: DataFrame, largest_long=_PROFILE) -> DataFrame:
+        ann = annotate_ttl_chain(df, DEVICE + ["ts"], ttl_ms, largest_long)
         hit = (F.when(F.col(KEPT), F.lit(None).cast("string"))
                 .when(F.col("_hit_uuid") == F.col("uuid"), F.lit("uuid")).otherwise(F.lit("ts")))
         return ann.withColumn(HIT, hit).select(*cols, KEPT, HIT)
 
-    if not has_rebound_uuids(valid):
-        return fast(valid)
+    if not rebound:
+        return fast(valid, largest)
 
     comps = _components(valid)
     linked = valid.join(comps, DEVICE + ["ts"], "inner")

@@ -251,3 +251,19 @@ def test_long_resend_chain_matches_model(spark):
     df = feed_df(spark, full)
     ann = {r["seq"]: (r[dedup.KEPT], r[dedup.HIT]) for r in rows_of(dedup.annotate_dedup(df))}
     assert ann == {r["seq"]: (id(r) not in hits, hits.get(id(r))) for r in full}
+
+
+@pytest.mark.parametrize("largest", [None, dedup.COLLECT_MAX_ROWS + 1])
+def test_long_groups_both_paths(spark, largest):
+    # Resends of one device time spread over hours: folded in memory, or by pointer doubling.
+    rows = [dict(uuid=f"r{i}", ts=1 + (i % 2), arrival_ts=i * 250_000) for i in range(30)]
+    rows += [dict(uuid="r3", ts=2, arrival_ts=750_000, seq=3)]
+    full = [dict(r, customer_id="c0", device_id="d0", api_ingest_ts=r["arrival_ts"], reading=20.0,
+                 seq=r.get("seq", i)) for i, r in enumerate(rows)]
+    df = feed_df(spark, full)
+    keys = ["customer_id", "device_id", "ts"]
+    size = dedup.largest_long_group(df, keys) if largest is None else largest
+    got = {r["seq"]: r[dedup.KEPT] for r in rows_of(dedup.annotate_ttl_chain(df, keys, largest_long=size))
+           if r[dedup.KEPT]}
+    model, _ = M.dedup(full, "ts")
+    assert sorted(got) == sorted(r["seq"] for r in model)
