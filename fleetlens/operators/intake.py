@@ -21,7 +21,10 @@ FIELD_COLUMNS = list(PAYLOAD_FIELDS.values())
 def with_fields(requests: DataFrame, body: str = "body") -> DataFrame:
     """Add customer_id, device_id, ts_text and reading_text from the lenient pair matcher."""
     keys, values = pair_keys(body), pair_values(body)
-    df = requests.withColumn("_k", keys).withColumn("_v", values)
+    # The pair arrays come out of a one-row generator: filters on the fields derived
+    # from them cannot be pushed below it, so each body is matched once, not once
+    # per reference to a field.
+    df = requests.select("*", F.inline(F.array(F.struct(keys.alias("_k"), values.alias("_v")))))
     for name, out in PAYLOAD_FIELDS.items():
         df = df.withColumn(out, last_value(F.col("_k"), F.col("_v"), name))
     return df.drop("_k", "_v")
@@ -44,8 +47,9 @@ def require_fields(fields: DataFrame) -> DataFrame:
 
 def with_numbers(fields: DataFrame) -> DataFrame:
     """Add ts (64-bit integer) and reading (double) parsed from the texts; null if unparsable."""
-    return (fields.withColumn("ts", parse_long("ts_text"))
-                  .withColumn("reading", parse_double("reading_text")))
+    parsed = F.struct(parse_long("ts_text").alias("ts"), parse_double("reading_text").alias("reading"))
+    # Parsed once per row behind a one-row generator (see `with_fields`).
+    return fields.drop("ts", "reading").select("*", F.inline(F.array(parsed)))
 
 
 def coerce_numeric(fields: DataFrame) -> DataFrame:
