@@ -34,16 +34,22 @@ def _is_number(v: Column) -> Column:
 
 def decode(messages: DataFrame) -> DataFrame:
     """Add decoded columns and `reason` (null when the message decodes) to every message."""
-    key_text = F.col("key").cast("string")
+    # Key text and parsed value come out of a one-row generator, so the JSON parser
+    # runs once per message however often the checks below refer to its result.
+    parsed = F.struct(
+        F.col("key").cast("string").alias("_key"),
+        F.col("value").cast("string").alias("_text"),
+        # Wrapping the text in [ ] makes any trailing content after the object invalid JSON.
+        F.try_parse_json(F.concat(F.lit("["), F.col("value").cast("string"), F.lit("]"))).alias("_wrapped"))
+    d = messages.select("*", F.inline(F.array(parsed)))
+    key_text = F.col("_key")
     key_ok = F.is_valid_utf8(key_text)
     at = F.length(key_text) - F.locate("@", F.reverse(key_text)) + 1  # 1-based position of the last '@'
     has_at = F.locate("@", key_text) > 0
     device = F.when(has_at, F.substr(key_text, F.lit(1), at - 1))
     customer = F.when(has_at, F.substr(key_text, at + 1))
-    value_text = F.col("value").cast("string")
-    value_ok = F.is_valid_utf8(value_text)
-    # Wrapping the text in [ ] makes any trailing content after the object invalid JSON.
-    wrapped = F.try_parse_json(F.concat(F.lit("["), value_text, F.lit("]")))
+    value_ok = F.is_valid_utf8(F.col("_text"))
+    wrapped = F.col("_wrapped")
     obj = F.try_variant_get(wrapped, "$[0]", "variant")
     one_object = (wrapped.isNotNull() & F.try_variant_get(wrapped, "$[1]", "variant").isNull()
                   & F.coalesce(_kind(obj).startswith("OBJECT"), F.lit(False)))
@@ -67,14 +73,15 @@ def decode(messages: DataFrame) -> DataFrame:
                .when(~one_object, F.lit("not json"))
                .when(missing, F.lit("missing field"))
                .when(wrong, F.lit("wrong type")))
-    return (messages
+    return (d
             .withColumn("reason", reason)
             .withColumn("device_id", device)
             .withColumn("customer_id", customer)
             .withColumn("uuid", F.try_variant_get(obj, "$.uuid", "string"))
             .withColumn("ts", F.try_variant_get(obj, "$.ts", "long"))
             .withColumn("api_ingest_ts", F.try_variant_get(obj, "$.apiIngestTs", "long"))
-            .withColumn("reading", F.try_variant_get(obj, "$.reading", "double")))
+            .withColumn("reading", F.try_variant_get(obj, "$.reading", "double"))
+            .drop("_key", "_text", "_wrapped"))
 
 
 DECODED_COLUMNS = ["topic", "partition", "offset", "uuid", "customer_id", "device_id", "ts",
