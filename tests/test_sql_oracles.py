@@ -11,6 +11,7 @@ from fleetlens.plans import detection as qdet
 from fleetlens.plans import feed as qf
 from fleetlens.plans import lateness as ql
 from fleetlens.plans import sql
+from fleetlens.plans import tenancy as qt
 
 CASES = {
     "filter_range": (qf.filter_range, sql.FILTER_RANGE_SQL),
@@ -25,13 +26,25 @@ CASES = {
     "watermark_progress": (ql.watermark_progress, sql.WATERMARK_PROGRESS_SQL),
     "classify_lateness": (ql.classify_lateness, sql.CLASSIFY_LATENESS_SQL),
     "late_data_rate": (ql.late_data_rate, sql.LATE_DATA_RATE_SQL),
+    "dedup_by_device_ts": (qd.dedup_by_device_ts, sql.DEDUP_BY_DEVICE_TS_SQL),
+    "dedup_by_uuid": (qd.dedup_by_uuid, sql.DEDUP_BY_UUID_SQL),
+    "detect_stuck_sensors": (qdet.detect_stuck_sensors, sql.DETECT_STUCK_SENSORS_SQL),
+    "sliding_anomalies": (qdet.sliding_anomalies, sql.SLIDING_ANOMALIES_SQL),
+    "min_sample_anomalies": (qdet.min_sample_anomalies, sql.MIN_SAMPLE_ANOMALIES_SQL),
+    "systemic_anomaly_windows": (qdet.systemic_anomaly_windows, sql.SYSTEMIC_ANOMALY_WINDOWS_SQL),
+    "device_daily_summary": (qdet.device_daily_summary, sql.DEVICE_DAILY_SUMMARY_SQL),
+    "block_devices": (qt.block_devices, sql.BLOCK_DEVICES_SQL),
+    "apply_block_list": (qt.apply_block_list, sql.APPLY_BLOCK_LIST_SQL),
+    "rate_limit": (qt.rate_limit, sql.RATE_LIMIT_SQL),
+    "route_by_tier": (qt.route_by_tier, sql.ROUTE_BY_TIER_SQL),
+    "tier_moves": (qt.tier_moves, sql.TIER_MOVES_SQL),
 }
 
 
 @pytest.fixture(scope="module")
 def duck(small_dir):
     con = duckdb.connect()
-    for t in ("measurements", "requests", "tier_catalog"):
+    for t in ("measurements", "requests", "tier_catalog", "block_list"):
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM '{os.path.join(small_dir, t + '.parquet')}'")
     return con
 
@@ -39,7 +52,7 @@ def duck(small_dir):
 def normalise(rows):
     out = []
     for r in rows:
-        out.append(tuple(round(v, 6) if isinstance(v, float) and not math.isnan(v) else v for v in r))
+        out.append(tuple(("NaN" if math.isnan(v) else round(v, 6)) if isinstance(v, float) else v for v in r))
     return sorted(out, key=lambda t: tuple((x is None, str(x)) for x in t))
 
 
