@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fleetlens import config as C
-from fleetlens.functions.columns import floor_to, valid_reading
+from fleetlens.functions.columns import floor_to
 from fleetlens.schema import DEVICE
 
 ORDER = ["arrival_ts", "seq"]
@@ -44,8 +44,13 @@ HIT = "_hit"  # 'uuid' or 'ts' for dropped rows, null for kept rows
 
 def filter_range(df: DataFrame, lo: float = C.MIN_VALID_READING,
                  hi: float = C.MAX_VALID_READING, col: str = "reading") -> DataFrame:
-    """Keep rows whose reading is a number within [lo, hi]; NaN and null fail."""
-    return df.filter(valid_reading(col, lo, hi))
+    """Keep rows whose reading is a number within [lo, hi]; NaN and null fail.
+
+    Written as plain comparisons so the null and bound tests reach the parquet
+    scan as pushed filters (row groups outside the range are skipped).
+    """
+    x = F.col(col)
+    return df.filter(x.isNotNull() & (x >= F.lit(float(lo))) & (x <= F.lit(float(hi))) & ~F.isnan(x))
 
 
 def _entry() -> F.Column:

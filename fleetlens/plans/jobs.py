@@ -26,16 +26,12 @@ def run_intake(classified: DataFrame, store: str, dead_letter_store: str) -> tup
     """Append accepted records and rejected calls; a rerun over the same input adds nothing."""
     records = (intake.to_measurements(classified)
                .withColumn("ingest_date", F.to_date(F.timestamp_millis("api_ingest_ts"))))
-    dead = rejected_with_hour(classified)
+    dead = intake.rejected(classified)
     added = sinks.append_new(records, store, ["ingest_date", "request_id"], ["ingest_date"])
     dropped = sinks.append_new(dead, dead_letter_store, ["request_id"])
     return added, dropped
 
 
-def rejected_with_hour(classified: DataFrame) -> DataFrame:
-    return intake.rejected(classified)
-
-
 def intake_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validated measurement records of accepted calls, written to the measurement store.
 
