@@ -160,3 +160,19 @@ def test_intake_batch_and_dead_letters_cover_all(spark, small_dir, unused):
     total = read_table(spark, small_dir, "requests").count()
     assert qj.intake_job(spark, small_dir).count() + qj.dead_letter_job(spark, small_dir).count() == total
     assert qi.classify_requests(spark, small_dir).count() == total
+
+
+def test_retried_micro_batch_writes_nothing_twice(spark, small_dir, feed_rows):
+    # A micro-batch that fails after writing and is run again with the same ID must not duplicate.
+    feed = read_table(spark, small_dir, "measurements")
+    cut = sorted(r["arrival_ts"] for r in feed_rows)[len(feed_rows) // 2]
+    first, second = feed.filter(feed.arrival_ts < cut), feed.filter(feed.arrival_ts >= cut)
+    root = tempfile.mkdtemp(prefix="retry-", dir="/tmp")
+    det = sd.WindowDetector(os.path.join(root, "out"))
+    det(first, 0)
+    det(first, 0)
+    det(second, 1)
+    det(second, 1)
+    det.flush(spark)
+    got = sorted(r["seq"] for r in rows_of(det.alerts(spark)))
+    assert got == sorted(r["seq"] for _, r, _ in M.detect(surviving(feed_rows)))
