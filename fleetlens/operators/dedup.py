@@ -35,6 +35,7 @@ from pyspark.sql import types as T
 from fleetlens import config as C
 from fleetlens.functions.columns import floor_to
 from fleetlens.schema import DEVICE
+from fleetlens.sources.workspace import shared_root
 
 ORDER = ["arrival_ts", "seq"]
 
@@ -97,6 +98,7 @@ def _chain(entries: DataFrame, keys: list[str], ttl_ms: int, max_rounds: int = 6
     after k rounds S holds the first 2^k chain members.  A few small joins per
     round; it stops when no group's chain grows.
     """
+    shared_root(entries.sparkSession)
     jump = (_chain_next(entries, keys, ttl_ms).filter(F.col("_next").isNotNull())
             .select(*keys, F.col("_from.a").alias("a"), F.col("_from.s").alias("s"), "_next")).checkpoint()
     kept = (entries.groupBy(*keys).agg(F.min(F.struct("a", "s", "u")).alias("_e"))
@@ -230,6 +232,7 @@ def annotate_ttl_chain(df: DataFrame, keys: list[str], ttl_ms: int = C.DEDUP_TTL
         return short
     if largest_long <= COLLECT_MAX_ROWS:
         return short.unionByName(_decide_long_collected(d.filter(F.col("_long")), keys, ttl_ms, cols))
+    shared_root(df.sparkSession)
     long_rows = d.filter(F.col("_long")).select(*cols).checkpoint()
     return short.unionByName(_decide_long(long_rows, keys, ttl_ms))
 
@@ -277,6 +280,7 @@ def _components(df: DataFrame, max_rounds: int = 64) -> DataFrame:
     rebound = (df.groupBy(*DEVICE, "uuid").agg(F.min("ts").alias("lo"), F.max("ts").alias("hi"))
                  .filter(F.col("lo") != F.col("hi")).select(*DEVICE, "uuid"))
     edges = df.join(rebound, DEVICE + ["uuid"], "left_semi").select(*DEVICE, "uuid", "ts").distinct()
+    shared_root(df.sparkSession)
     edges = edges.checkpoint()
     labels = edges.select(*DEVICE, "ts").distinct().withColumn("_comp", F.col("ts"))
     for _ in range(max_rounds):

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlens.schema import DEVICE
+from fleetlens.sources.workspace import shared_root
 
 
 def silent_devices(feed: DataFrame) -> DataFrame:
@@ -29,6 +30,7 @@ def lower_median(df: DataFrame, keys: list[str], value: str, out: str = "median"
     for the next level (checkpointed, so each level reads only the surviving
     rows).  No group is ever collected into one task.
     """
+    shared_root(df.sparkSession)
     v = F.col(value)
     target = (df.groupBy(*keys).agg(F.count(v).alias("_n"))
                 .select(*keys, F.ceil(F.col("_n") / 2).cast("long").alias("_k")))

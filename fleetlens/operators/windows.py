@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from fleetlens import config as C
 from fleetlens.functions.columns import alert_message, floor_to, over_threshold, score
 from fleetlens.schema import DEVICE
+from fleetlens.sources.workspace import shared_root
 
 WS = "window_start_ms"
 
@@ -109,6 +110,7 @@ def iterative_spikes(rows: DataFrame, threshold: float = C.THRESHOLD_SIGMA,
     (the others' statistics cannot change), so later rounds touch few rows.  Each
     round's remaining rows are checkpointed to keep the lineage short.
     """
+    shared_root(rows.sparkSession)
     keys = DEVICE + [WS]
     base = assign_windows(rows, size_ms)
     remaining = base

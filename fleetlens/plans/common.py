@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from fleetlens.operators import dedup, lateness, windows
 from fleetlens.sources.tables import read_table
+from fleetlens.sources.workspace import checkpoint
 
 
 def feed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,7 +25,7 @@ def materialize(df: DataFrame) -> DataFrame:
     Used where one intermediate feeds several branches of a query, so the
     shuffles that produced it run once; the files survive executor loss.
     """
-    return df.checkpoint(eager=True)
+    return checkpoint(df)
 
 
 def kept(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
+from fleetlens.sources.workspace import shared_root
 
 
 def write_alert_lines(alerts: DataFrame, path: str, message: str = "message") -> None:
@@ -34,6 +35,7 @@ def append_new(df: DataFrame, path: str, key: list[str], partition_by: list[str]
     new rows touch when the key includes the partition columns.
     """
     spark = df.sparkSession
+    shared_root(spark)
     stored = read_if_exists(spark, path, df.schema)
     new = df if stored is None else df.join(stored.select(*key), key, "left_anti")
     new = new.dropDuplicates(key)

@@ -19,14 +19,31 @@ class NoSharedFolder(RuntimeError):
 
 
 def shared_root(spark: SparkSession) -> str:
-    root = spark.sparkContext.getCheckpointDir()
+    """The session's checkpoint folder, set on the SparkContext if only configured.
+
+    When neither is set, a folder under the session's warehouse location (the
+    shared table store the cluster names) is used and registered as the
+    checkpoint folder.
+    """
+    sc = spark.sparkContext
+    root = sc.getCheckpointDir()
+    if root:
+        return root
+    root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        raise NoSharedFolder(
-            "set spark.checkpoint.dir (or SparkContext.setCheckpointDir) to a shared folder"
-        )
-    return root
+        warehouse = spark.conf.get("spark.sql.warehouse.dir", None)
+        if not warehouse:
+            raise NoSharedFolder(
+                "set spark.checkpoint.dir (or SparkContext.setCheckpointDir) to a shared folder")
+        root = warehouse.rstrip("/") + "/_fleetlens_checkpoints"
+    sc.setCheckpointDir(root)
+    return sc.getCheckpointDir()
+
+
+def checkpoint(df):
+    """Reliable checkpoint of `df` into the shared folder (cuts lineage, survives executor loss)."""
+    shared_root(df.sparkSession)
+    return df.checkpoint(eager=True)
 
 
 def run_folder(spark: SparkSession, job: str) -> str:
