@@ -8,6 +8,7 @@ special token's name, go through the full tokenizer.
 from __future__ import annotations
 
 import os
+from array import array
 
 import regex
 from tokenizers import Tokenizer
@@ -28,39 +29,62 @@ def _byte_letters() -> dict[int, int]:
 LETTERS = _byte_letters()
 
 
-class WordIds(dict):
+class _Recent(dict):
+    """A memory of about twice `size` entries that forgets what was not used lately."""
+
+    def __init__(self, size: int):
+        super().__init__()
+        self.size, self.older = size, {}
+
+    def __missing__(self, key: str) -> bytes:
+        value = self.older.get(key)
+        if value is None:
+            value = self.find(key)
+        if len(key) <= 40:
+            if len(self) >= self.size:
+                self.older = dict(self)
+                self.clear()
+            self[key] = value
+        return value
+
+    def find(self, key: str) -> bytes:
+        raise NotImplementedError
+
+
+class _PieceIds(_Recent):
+    """Ids of lower-case pieces, which hold nothing that the vocabulary's merges stop at."""
+
+    def __init__(self, model, size: int):
+        super().__init__(size)
+        self.model = model
+
+    def find(self, piece: str) -> bytes:
+        letters = piece if piece.isascii() else (
+            piece.encode().decode("latin-1").translate(LETTERS))
+        return array("I", [t.id for t in self.model.tokenize(letters)]).tobytes()
+
+
+class WordIds(_Recent):
     """Ids of single words as little-endian 32-bit integers; missing words are encoded."""
 
     def __init__(self, definition: str):
-        super().__init__()
+        super().__init__(CACHE_WORDS)
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(definition)
-        self.model, self.pieces = self.tokenizer.model, {}
+        self.pieces = _PieceIds(self.tokenizer.model, CACHE_WORDS)
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
-
-    def _piece(self, piece: str) -> bytes:
-        ids = self.pieces.get(piece)
-        if ids is None:
-            if len(self.pieces) >= CACHE_WORDS:
-                self.pieces.clear()
-            letters = piece.encode().decode("latin-1").translate(LETTERS)
-            ids = b"".join(t.id.to_bytes(4, "little") for t in self.model.tokenize(letters))
-            self.pieces[piece] = ids
-        return ids
-
-    def __missing__(self, word: str) -> bytes:
-        if not word:
-            return b""
+        self[""] = b""
+
+    def find(self, word: str) -> bytes:
+        if word.isascii() or max(word) < "\u0130":
+            if word.isalpha():
+                return self.pieces[word.lower()]
+            if word[-1] in ".," and word[:-1].isalpha():
+                return self.pieces[word[:-1].lower()] + self.pieces[word[-1]]
         if SIMPLE.fullmatch(word) and not any(s in word for s in self.special):
-            ids = b"".join(map(self._piece, PIECES.findall(word.lower())))
-        else:
-            found = self.tokenizer.encode(word, add_special_tokens=False).ids
-            ids = b"".join(i.to_bytes(4, "little") for i in found)
-        if len(word) <= 40:
-            if len(self) >= CACHE_WORDS:
-                self.clear()
-            self[word] = ids
-        return ids
+            return b"".join([self.pieces[p] for p in PIECES.findall(word.lower())])
+        found = self.tokenizer.encode(word, add_special_tokens=False).ids if word else []
+        return array("I", found).tobytes()
 
     def of(self, text: str | None) -> bytes:
         """Ids of a whole text; null counts as empty."""
