@@ -125,8 +125,9 @@ def nearest(vectors: DataFrame, queries: DataFrame, count: int = NEIGHBOURS,
                               "score": score.ravel()})
         return found[np.isfinite(found["score"])]
 
-    keys = "shard", "block", "dims"
-    found = held.groupBy(*keys).cogroup(asking.groupBy(*keys)).applyInPandas(
+    keys, tasks = ("shard", "block", "dims"), 2 * shards * blocks
+    found = held.repartition(tasks, *keys).groupBy(*keys).cogroup(
+        asking.repartition(tasks, *keys).groupBy(*keys)).applyInPandas(
         search, "query_id long, vec_id long, score double")
     rank = F.row_number().over(W.partitionBy("query_id").orderBy("score", "vec_id"))
     return found.withColumn("rank", rank).where(F.col("rank") <= count).select(

@@ -214,6 +214,7 @@ def links(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
         return pd.DataFrame({"a": a.view(np.int64), "b": b.view(np.int64)})
 
     routed = prints.mapInPandas(route, "shard long, home boolean, fingerprint long")
+    routed = routed.repartition(1 << depth, "shard")  # small rows, long work: one task a shard
     return routed.groupBy("shard").applyInPandas(search, "a long, b long")
 
 
