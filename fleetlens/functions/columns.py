@@ -77,3 +77,9 @@ def over_threshold(z: str | Column, threshold: float | Column = C.THRESHOLD_SIGM
     """Strict threshold test on the score rounded to a fixed number of decimals."""
     t = threshold if isinstance(threshold, Column) else F.lit(float(threshold))
     return F.coalesce(F.round(col(z), C.SCORE_DECIMALS) > t, F.lit(False))
+
+
+def utc_date(ms: str | Column) -> Column:
+    """The UTC date of epoch milliseconds, whatever the session's time zone."""
+    days = F.floor((F.col(ms) if isinstance(ms, str) else ms) / F.lit(86_400_000)).cast("int")
+    return F.date_add(F.lit("1970-01-01").cast("date"), days)

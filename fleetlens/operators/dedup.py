@@ -14,15 +14,15 @@ reduces to an independent TTL chain per `(device, ts)` group:
 
 * one hash exchange on `(customer_id, device_id, ts)` -- this spreads even the
   busiest device over all tasks, since its readings carry distinct times;
-* a window over each group gives the first arrival and the group's span; groups
-  that span less than the TTL keep exactly their first row (the common case);
-* only rows of groups spanning at least the TTL (late resends) go through the
+* each group is cut wherever a row arrives a TTL or more after the row before it;
+  runs that span less than the TTL keep exactly their first row (the common case);
+* only rows of runs spanning at least the TTL (repeats without a pause) go through the
   chain search: per TTL bucket, each entry's successor (first entry at least a
   TTL later), then pointer doubling from each group's first entry.
 
 If some message ID is seen with several device times, the affected rows are
-connected through those IDs; their components are found by min-label
-propagation and folded exactly per component on the executors.
+connected through those IDs; their components are found by star
+contraction and folded exactly per component on the executors.
 """
 
 from __future__ import annotations
@@ -35,10 +35,12 @@ from pyspark.sql import types as T
 from fleetlens import config as C
 from fleetlens.functions.columns import floor_to
 from fleetlens.schema import DEVICE
-from fleetlens.sources.workspace import shared_root
+from fleetlens.operators.components import connected_components
+from fleetlens.sources.workspace import materialize, shared_root
 
 ORDER = ["arrival_ts", "seq"]
 
+RUN = "_run"
 KEPT = "_kept"
 HIT = "_hit"  # 'uuid' or 'ts' for dropped rows, null for kept rows
 
@@ -90,7 +92,7 @@ def _chain_next(entries: DataFrame, keys: list[str], ttl_ms: int) -> DataFrame:
                 .select(*keys, "_from", F.coalesce("_nx", "_far").alias("_next")))
 
 
-def _chain(entries: DataFrame, keys: list[str], ttl_ms: int, max_rounds: int = 64) -> DataFrame:
+def _chain(entries: DataFrame, keys: list[str], ttl_ms: int) -> DataFrame:
     """Kept entries (keys, a, s, u) of each group: its first entry and every successor after it.
 
     Pointer doubling: the kept set S starts with each group's first entry and
@@ -104,7 +106,7 @@ def _chain(entries: DataFrame, keys: list[str], ttl_ms: int, max_rounds: int = 6
     kept = (entries.groupBy(*keys).agg(F.min(F.struct("a", "s", "u")).alias("_e"))
                    .select(*keys, "_e.a", "_e.s", "_e.u")).checkpoint()
     size = kept.count()
-    for _ in range(max_rounds):
+    while True:
         reached = kept.join(jump, keys + ["a", "s"], "inner").select(*keys, "_next.a", "_next.s", "_next.u")
         grown = kept.unionByName(reached).dropDuplicates(keys + ["a", "s"]).checkpoint()
         new_size = grown.count()
@@ -148,93 +150,36 @@ def _decide_long(rows: DataFrame, keys: list[str], ttl_ms: int) -> DataFrame:
                 .select(*cols, KEPT, "_hit_uuid"))
 
 
-# Largest long-span group that is folded as one sorted array in a task (about 100 bytes a row).
-COLLECT_MAX_ROWS = 100_000
-
-_PROFILE = object()
-
-
-def _decide_long_collected(d: DataFrame, keys: list[str], ttl_ms: int, cols: list[str]) -> DataFrame:
-    """Kept flag and hit uuid for rows of long groups, folding each group's sorted rows."""
-    rest = [c for c in cols if c not in keys and c not in ("arrival_ts", "seq", "uuid")]
-    entry = F.struct(F.col("arrival_ts").alias("a"), F.col("seq").alias("s"), F.col("uuid").alias("u"),
-                     *[F.col(c) for c in rest])
-    grouped = d.groupBy(*keys).agg(F.sort_array(F.collect_list(entry)).alias("_rows"))
-    empty = F.filter(F.col("_rows"), lambda x: F.lit(False))
-    init = F.struct(F.lit(None).cast("long").alias("last"), empty.alias("chain"))
-
-    def step(acc, x):
-        take = acc["last"].isNull() | ((x["a"] - acc["last"]) >= F.lit(ttl_ms))
-        return F.when(take, F.struct(x["a"].alias("last"),
-                                     F.concat(acc["chain"], F.array(x)).alias("chain"))).otherwise(acc)
-
-    chained = grouped.withColumn("_chain", F.aggregate("_rows", init, step, lambda acc: acc["chain"]))
-
-    def decide(x, i):
-        in_chain = F.exists("_chain", lambda c: (c["a"] == x["a"]) & (c["s"] == x["s"]))
-        is_copy = F.coalesce(F.get(F.col("_rows"), i - 1)["s"] == x["s"], F.lit(False))
-        kept = in_chain & ~is_copy
-        earlier = F.filter("_chain", lambda c: (c["a"] < x["a"]) | ((c["a"] == x["a"]) & (c["s"] < x["s"])))
-        hit = (F.when(kept, F.lit(None).cast("string")).when(in_chain, x["u"])
-                .otherwise(F.try_element_at(earlier, F.lit(-1))["u"]))
-        return F.struct(x.alias("r"), kept.alias("k"), hit.alias("h"))
-
-    return (chained.select(*keys, F.explode(F.transform("_rows", decide)).alias("_d"))
-                   .select(*keys, F.col("_d.r.a").alias("arrival_ts"), F.col("_d.r.s").alias("seq"),
-                           *([] if "uuid" in keys else [F.col("_d.r.u").alias("uuid")]),
-                           *[F.col(f"_d.r.{c}").alias(c) for c in rest],
-                           F.col("_d.k").alias(KEPT), F.col("_d.h").alias("_hit_uuid"))
-                   .select(*cols, KEPT, "_hit_uuid"))
-
-
-def largest_long_group(df: DataFrame, keys: list[str], ttl_ms: int = C.DEDUP_TTL_MS) -> int | None:
-    """Row count of the largest `keys` group whose arrivals span at least `ttl_ms` (None if none)."""
-    return _long_group_stat(df, keys, ttl_ms).first()[0]
-
-
-def _long_group_stat(df: DataFrame, keys: list[str], ttl_ms: int) -> DataFrame:
-    return (df.groupBy(*keys)
-              .agg(F.count(F.lit(1)).alias("_n"), (F.max("arrival_ts") - F.min("arrival_ts")).alias("_span"))
-              .filter(F.col("_span") >= F.lit(ttl_ms))
-              .agg(F.max("_n").alias("_largest")))
-
-
-def annotate_ttl_chain(df: DataFrame, keys: list[str], ttl_ms: int = C.DEDUP_TTL_MS,
-                       largest_long=_PROFILE) -> DataFrame:
+def annotate_ttl_chain(df: DataFrame, keys: list[str], ttl_ms: int = C.DEDUP_TTL_MS) -> DataFrame:
     """Mark each row kept or dropped by a per-`keys` memory of kept rows' arrival times.
 
     Adds `_kept` (boolean) and `_hit_uuid` (for a dropped row, the uuid of the kept
     row whose memory it hit; null for kept rows).  Key columns must not be null.
 
-    One hash exchange on `keys` gives each group's first arrival and span.
-    Groups spanning less than the TTL keep their first row (the common case).
-    The rare longer groups are folded as sorted arrays when the largest is
-    known (from `largest_long`, or a small profiling job) to hold at most
-    COLLECT_MAX_ROWS rows; otherwise their rows go through a bucketed successor
-    search and pointer doubling (`_chain`), so a group holding a large share of
-    all rows is never gathered in one task.
+    A row that arrives at least a TTL after the row before it is kept whatever came
+    earlier, so every group falls into independent runs there.  A run that spans less
+    than the TTL keeps its first row.  The rows of longer runs, repeats without a
+    pause of a TTL, go through a bucketed successor search and pointer doubling
+    (`_chain`), which never gathers a run in one task.
     """
-    if largest_long is _PROFILE:
-        largest_long = largest_long_group(df, keys, ttl_ms)
     cols = df.columns
-    w = Window.partitionBy(*keys).orderBy(*ORDER)
-    whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    d = (df
-         .withColumn("_first", F.first(_entry()).over(whole))
-         .withColumn("_last_a", F.max("arrival_ts").over(whole))
-         .withColumn("_rn", F.row_number().over(w))
-         .withColumn("_long", (F.col("_last_a") - F.col("_first.a")) >= F.lit(ttl_ms)))
+    order = Window.partitionBy(*keys).orderBy(*ORDER)
+    gap = F.col("arrival_ts") - F.lag("arrival_ts").over(order)
+    run = Window.partitionBy(*keys, RUN)
+    d = (df.withColumn("_starts", F.when(gap.isNull() | (gap >= F.lit(ttl_ms)), F.col("arrival_ts")))
+           .withColumn(RUN, F.last("_starts", ignorenulls=True).over(order))
+           .withColumn("_first", F.min(_entry()).over(run))
+           .withColumn("_long", F.max("arrival_ts").over(run) - F.col(RUN) >= F.lit(ttl_ms))
+           .withColumn("_rn", F.row_number().over(run.orderBy(*ORDER))))
     short = (d.filter(~F.col("_long"))
               .withColumn(KEPT, F.col("_rn") == 1)
               .withColumn("_hit_uuid", F.when(F.col("_rn") != 1, F.col("_first.u")))
               .select(*cols, KEPT, "_hit_uuid"))
-    if largest_long is None:
+    long_rows = d.filter("_long").select(*cols, RUN)
+    if long_rows.isEmpty():
         return short
-    if largest_long <= COLLECT_MAX_ROWS:
-        return short.unionByName(_decide_long_collected(d.filter(F.col("_long")), keys, ttl_ms, cols))
-    shared_root(df.sparkSession)
-    long_rows = d.filter(F.col("_long")).select(*cols).checkpoint()
-    return short.unionByName(_decide_long(long_rows, keys, ttl_ms))
+    decided = _decide_long(materialize(long_rows, "long_runs"), keys + [RUN], ttl_ms)
+    return short.unionByName(decided.drop(RUN))
 
 
 def _kept_rows(annotated: DataFrame, columns: list[str]) -> DataFrame:
@@ -253,47 +198,26 @@ def dedup_by_device_ts(df: DataFrame, ttl_ms: int = C.DEDUP_TTL_MS) -> DataFrame
 
 def has_rebound_uuids(df: DataFrame) -> bool:
     """True if some message ID of a device appears with more than one device time."""
-    return profile(df)[0]
+    return not _rebound_links(df).isEmpty()
 
 
-def profile(df: DataFrame, ttl_ms: int = C.DEDUP_TTL_MS) -> tuple[bool, int | None]:
-    """(some message ID of a device has several device times, largest long (device, ts) group).
-
-    One small job over four columns, both facts from partial aggregations.
-    """
-    rebound = (df.groupBy(*DEVICE, "uuid")
-                 .agg((F.min("ts") != F.max("ts")).cast("long").alias("_r"))
-                 .agg(F.max("_r").alias("_v")).withColumn("_what", F.lit("rebound")))
-    longest = _long_group_stat(df, DEVICE + ["ts"], ttl_ms).select(
-        F.col("_largest").alias("_v"), F.lit("long").alias("_what"))
-    facts = {r["_what"]: r["_v"] for r in rebound.unionByName(longest).collect()}
-    return bool(facts.get("rebound") or 0), facts.get("long")
+def _rebound_links(df: DataFrame) -> DataFrame:
+    """Per message ID with several device times: the smallest of them."""
+    return (df.groupBy(*DEVICE, "uuid").agg(F.min("ts").alias("_lo"), F.max("ts").alias("_hi"))
+              .filter(F.col("_lo") != F.col("_hi")).select(*DEVICE, "uuid", "_lo"))
 
 
-def _components(df: DataFrame, max_rounds: int = 64) -> DataFrame:
-    """(customer_id, device_id, ts, _comp) for device times linked by rebound message IDs.
+def _linked_times(df: DataFrame) -> DataFrame:
+    """(customer_id, device_id, ts, _comp) for device times linked by rebound message IDs."""
+    def node(ts: str) -> F.Column:
+        return F.struct(*DEVICE, F.col(ts).alias("ts"))
 
-    Min-label propagation over the bipartite graph of (device, uuid) and
-    (device, ts) nodes, restricted to message IDs with several device times.
-    Each round is two small aggregations; it stops when no label changes.
-    """
-    rebound = (df.groupBy(*DEVICE, "uuid").agg(F.min("ts").alias("lo"), F.max("ts").alias("hi"))
-                 .filter(F.col("lo") != F.col("hi")).select(*DEVICE, "uuid"))
-    edges = df.join(rebound, DEVICE + ["uuid"], "left_semi").select(*DEVICE, "uuid", "ts").distinct()
-    shared_root(df.sparkSession)
-    edges = edges.checkpoint()
-    labels = edges.select(*DEVICE, "ts").distinct().withColumn("_comp", F.col("ts"))
-    for _ in range(max_rounds):
-        by_uuid = (edges.join(labels, DEVICE + ["ts"]).groupBy(*DEVICE, "uuid")
-                        .agg(F.min("_comp").alias("_comp")))
-        new = (edges.join(by_uuid, DEVICE + ["uuid"]).groupBy(*DEVICE, "ts")
-                    .agg(F.min("_comp").alias("_comp"))).checkpoint()
-        changed = (new.alias("n").join(labels.alias("o"), DEVICE + ["ts"])
-                      .filter(F.col("n._comp") != F.col("o._comp")).limit(1).count())
-        labels = new
-        if not changed:
-            break
-    return labels
+    links = df.join(_rebound_links(df), DEVICE + ["uuid"]).select(node("ts").alias("a"),
+                                                                  node("_lo").alias("b"))
+    links = materialize(links.distinct(), "linked_times")
+    nodes = links.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    named = nodes.join(connected_components(links), "node", "left")
+    return named.select("node.*", F.coalesce("component", "node")["ts"].alias("_comp"))
 
 
 def _fold_component(ttl_ms: int):
@@ -328,18 +252,17 @@ def annotate_dedup(valid: DataFrame, ttl_ms: int = C.DEDUP_TTL_MS) -> DataFrame:
     message ID, whether or not its ts also matches; 'ts' otherwise).
     """
     cols = valid.columns
-    rebound, largest = profile(valid, ttl_ms)
 
-    def fast(df: DataFrame, largest_long=_PROFILE) -> DataFrame:
-        ann = annotate_ttl_chain(df, DEVICE + ["ts"], ttl_ms, largest_long)
+    def fast(df: DataFrame) -> DataFrame:
+        ann = annotate_ttl_chain(df, DEVICE + ["ts"], ttl_ms)
         hit = (F.when(F.col(KEPT), F.lit(None).cast("string"))
                 .when(F.col("_hit_uuid") == F.col("uuid"), F.lit("uuid")).otherwise(F.lit("ts")))
         return ann.withColumn(HIT, hit).select(*cols, KEPT, HIT)
 
-    if not rebound:
-        return fast(valid, largest)
+    if not has_rebound_uuids(valid):
+        return fast(valid)
 
-    comps = _components(valid)
+    comps = materialize(_linked_times(valid), "linked_times")
     linked = valid.join(comps, DEVICE + ["ts"], "inner")
     plain = valid.join(comps, DEVICE + ["ts"], "left_anti")
     out_schema = T.StructType(

@@ -107,6 +107,10 @@ def firing_rows(labelled: DataFrame, threshold: float = C.THRESHOLD_SIGMA) -> Da
          .withColumn("_n0", F.count_if(on).over(whole))
          .withColumn("_mean0", F.avg(F.when(on, x)).over(whole))
          .withColumn("_m20", F.var_pop(F.when(on, x)).over(whole) * F.col("_n0"))
+         .withColumn("_low0", F.min(F.when(on, x)).over(whole))
+         .withColumn("_high0", F.max(F.when(on, x)).over(whole))
+         .withColumn("_low1", F.min(F.when(late, x)).over(run))
+         .withColumn("_high1", F.max(F.when(late, x)).over(run))
          .withColumn("_late_upto", F.count_if(late).over(run))
          .withColumn("_on_upto", F.count_if(on).over(run))
          .withColumn("_mean1", F.avg(F.when(late, x)).over(run))
@@ -114,6 +118,8 @@ def firing_rows(labelled: DataFrame, threshold: float = C.THRESHOLD_SIGMA) -> Da
     o = F.when(F.col("_n0") > 0, 1).otherwise(0)
     n, mean, m2 = _combine(F.col("_n0"), F.coalesce("_mean0", F.lit(0.0)), F.coalesce("_m20", F.lit(0.0)),
                            F.col("_late_upto"), F.coalesce("_mean1", F.lit(0.0)), F.coalesce("_m21", F.lit(0.0)))
+    # Equal readings deviate by nothing; merging two rounded means would say otherwise.
+    constant = F.least("_low0", "_low1") == F.greatest("_high0", "_high1")
     first_on = on & (F.col("_on_upto") == 1)
     d = (d.withColumn("_idx", F.when(late, F.col("_late_upto")).otherwise(F.lit(0)).cast("int"))
           .withColumn("_fires", late | first_on)
@@ -121,13 +127,16 @@ def firing_rows(labelled: DataFrame, threshold: float = C.THRESHOLD_SIGMA) -> Da
           .withColumn("_cut", F.when(F.col("_fires"), F.col("_idx")))
           .withColumn("_rows", F.when(late, n).when(first_on, F.col("_n0")).cast("long"))
           .withColumn("_mean", F.when(late, mean).when(first_on, F.col("_mean0")))
-          .withColumn("_sd", F.when(late, F.sqrt(F.greatest(m2 / n, F.lit(0.0))))
+          .withColumn("_sd", F.when(late & constant, 0.0)
+                              .when(late, F.sqrt(F.greatest(m2 / n, F.lit(0.0))))
+                              .when(first_on & (F.col("_low0") == F.col("_high0")), 0.0)
                               .when(first_on, F.sqrt(F.greatest(F.col("_m20") / F.col("_n0"), F.lit(0.0))))))
     margin = threshold - 1e-6
     scored_fire = F.col("_fires") & (F.col("_sd") > 0)
     return (d.withColumn("_hi", F.min(F.when(scored_fire, F.col("_mean") + F.lit(margin) * F.col("_sd"))).over(whole))
              .withColumn("_lo", F.max(F.when(scored_fire, F.col("_mean") - F.lit(margin) * F.col("_sd"))).over(whole))
-             .drop("_n0", "_mean0", "_m20", "_late_upto", "_on_upto", "_mean1", "_m21"))
+             .drop("_n0", "_mean0", "_m20", "_late_upto", "_on_upto", "_mean1", "_m21",
+                   "_low0", "_high0", "_low1", "_high1"))
 
 
 def firings(labelled: DataFrame, threshold: float = C.THRESHOLD_SIGMA,

@@ -14,13 +14,6 @@ from fleetlens import config as C
 from fleetlens.functions.columns import floor_to
 from fleetlens.schema import DEVICE
 
-BROADCAST_MAX_ROWS = 1_000_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """`broadcast(df)` when it has at most `max_rows` rows, else `df` unchanged."""
-    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
-
 
 def clean_tier(c: str | Column) -> Column:
     """Trimmed, lower-cased tier text (null stays null)."""
@@ -44,7 +37,7 @@ def routed_tier(c: str | Column = "catalog_tier") -> Column:
 
 def with_tier(df: DataFrame, catalog: DataFrame) -> DataFrame:
     """Add `tier` and `topic`; tenants missing from the catalog or with unknown tiers are light."""
-    tiers = broadcast_if_small(latest_tiers(catalog).select("customer_id", "catalog_tier"))
+    tiers = (latest_tiers(catalog).select("customer_id", "catalog_tier"))
     return (df.join(tiers, "customer_id", "left")
               .withColumn("tier", routed_tier("catalog_tier"))
               .withColumn("topic", F.concat(F.lit(C.TOPIC_PREFIX), F.col("tier")))
@@ -62,7 +55,7 @@ def tier_assignment(feed: DataFrame, catalog: DataFrame, heavy: float = 0.05,
     per = feed.groupBy("customer_id").agg(F.count(F.lit(1)).alias("rows"))
     total = Window.partitionBy()
     per = per.withColumn("share", F.col("rows") / F.sum("rows").over(total))
-    prev = broadcast_if_small(latest_tiers(catalog).select("customer_id", F.col("catalog_tier")))
+    prev = (latest_tiers(catalog).select("customer_id", F.col("catalog_tier")))
     out = (per.join(prev, "customer_id", "left")
               .withColumn("tier", tier_for_share(F.col("share"), heavy, medium))
               .withColumn("previous_tier", F.col("catalog_tier"))
@@ -111,7 +104,7 @@ def device_types(registry: DataFrame, profiles: DataFrame) -> DataFrame:
     """customer_id, device_id and the type of its latest registration, if that type has a profile."""
     latest = (registry.groupBy(*DEVICE)
                       .agg(F.max_by("device_type", "registered_at_ms").alias("device_type")))
-    return latest.join(broadcast_if_small(profiles.select("device_type")), "device_type", "left_semi")
+    return latest.join((profiles.select("device_type")), "device_type", "left_semi")
 
 
 def with_device_profile(feed: DataFrame, registry: DataFrame, profiles: DataFrame,
@@ -120,10 +113,10 @@ def with_device_profile(feed: DataFrame, registry: DataFrame, profiles: DataFram
 
     Unregistered devices and types missing from the profiles use `default_type`.
     """
-    known = broadcast_if_small(device_types(registry, profiles))
+    known = (device_types(registry, profiles))
     typed = (feed.join(known, DEVICE, "left")
                  .withColumn("device_type", F.coalesce("device_type", F.lit(default_type))))
-    return typed.join(broadcast_if_small(profiles), "device_type", "inner")
+    return typed.join((profiles), "device_type", "inner")
 
 
 def apply_block_list(feed: DataFrame, block_list: DataFrame) -> DataFrame:
@@ -136,10 +129,10 @@ def apply_block_list(feed: DataFrame, block_list: DataFrame) -> DataFrame:
                                 F.col("unblocked_at_ms").alias("_to")).distinct()
     t = F.col("api_ingest_ts")
     in_force = (F.col("_from") <= t) & (F.col("_to").isNull() | (t < F.col("_to")))
-    per_device = broadcast_if_small(
+    per_device = (
         entries.filter(F.col("device_id").isNotNull())
                .select(F.col("customer_id").alias("_bc"), F.col("device_id").alias("_bd"), "_from", "_to"))
-    per_tenant = broadcast_if_small(
+    per_tenant = (
         entries.filter(F.col("device_id").isNull())
                .select(F.col("customer_id").alias("_bc"), "_from", "_to"))
     out = feed.join(per_device, (F.col("customer_id") == F.col("_bc"))
@@ -210,11 +203,10 @@ def load_forecast(load: DataFrame, recent: int = 3, period_ms: int = C.HOUR_MS,
     return out.select("customer_id", "hour_start_ms", "rows", "forecast_next_rows", "actual_next_rows", "abs_error")
 
 
-def rebalance(load: DataFrame, capacity_rows: int = 1000, max_tiers: int = 8) -> DataFrame:
+def rebalance(load: DataFrame, capacity_rows: int = 1000) -> DataFrame:
     """Tier layout per period that follows overall throughput.
 
-    Each period gets `tiers = clamp(ceil(total / capacity_rows), 1, max_tiers)`
-    tiers; tenants, heaviest first, fill the tiers in order so each tier carries
+    Each period gets `tiers = max(ceil(total / capacity_rows), 1)` tiers; tenants, heaviest first, fill the tiers in order so each tier carries
     about `total / tiers` rows (tier 1 holds the heaviest tenants).  `moved` marks
     a tenant whose tier index differs from its previous active period, and
     `tiers_changed` a period whose tier count differs from the previous period.
@@ -222,8 +214,7 @@ def rebalance(load: DataFrame, capacity_rows: int = 1000, max_tiers: int = 8) ->
     per_hour = Window.partitionBy("hour_start_ms")
     by_load = per_hour.orderBy(F.col("rows").desc(), F.col("customer_id"))
     d = (load.withColumn("_total", F.sum("rows").over(per_hour))
-             .withColumn("tiers", F.least(F.greatest(F.ceil(F.col("_total") / F.lit(capacity_rows)), F.lit(1)),
-                                          F.lit(max_tiers)).cast("int"))
+             .withColumn("tiers", F.greatest(F.ceil(F.col("_total") / F.lit(capacity_rows)), F.lit(1)).cast("int"))
              .withColumn("_before", F.coalesce(F.sum("rows").over(by_load.rowsBetween(Window.unboundedPreceding, -1)),
                                                F.lit(0)))
              .withColumn("tier_index", (F.floor(F.col("_before") * F.col("tiers") / F.col("_total")) + 1).cast("int")))

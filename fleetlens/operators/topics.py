@@ -39,8 +39,11 @@ def decode(messages: DataFrame) -> DataFrame:
     parsed = F.struct(
         F.col("key").cast("string").alias("_key"),
         F.col("value").cast("string").alias("_text"),
-        # Wrapping the text in [ ] makes any trailing content after the object invalid JSON.
-        F.try_parse_json(F.concat(F.lit("["), F.col("value").cast("string"), F.lit("]"))).alias("_wrapped"))
+        # The text becomes the first of two array elements, the second being a seal it can't
+        # contain; any text that is more than one JSON value moves or loses the seal.
+        F.md5("value").alias("_seal"),
+        F.try_parse_json(F.concat(F.lit("["), F.col("value").cast("string"), F.lit(',"'),
+                                  F.md5("value"), F.lit('"]'))).alias("_wrapped"))
     d = messages.select("*", F.inline(F.array(parsed)))
     key_text = F.col("_key")
     key_ok = F.is_valid_utf8(key_text)
@@ -51,7 +54,7 @@ def decode(messages: DataFrame) -> DataFrame:
     value_ok = F.is_valid_utf8(F.col("_text"))
     wrapped = F.col("_wrapped")
     obj = F.try_variant_get(wrapped, "$[0]", "variant")
-    one_object = (wrapped.isNotNull() & F.try_variant_get(wrapped, "$[1]", "variant").isNull()
+    one_object = (wrapped.isNotNull() & F.coalesce(F.try_variant_get(wrapped, "$[1]", "string") == F.col("_seal"), F.lit(False))
                   & F.coalesce(_kind(obj).startswith("OBJECT"), F.lit(False)))
 
     def field(name: str) -> Column:
@@ -81,7 +84,7 @@ def decode(messages: DataFrame) -> DataFrame:
             .withColumn("ts", F.try_variant_get(obj, "$.ts", "long"))
             .withColumn("api_ingest_ts", F.try_variant_get(obj, "$.apiIngestTs", "long"))
             .withColumn("reading", F.try_variant_get(obj, "$.reading", "double"))
-            .drop("_key", "_text", "_wrapped"))
+            .drop("_key", "_text", "_seal", "_wrapped"))
 
 
 DECODED_COLUMNS = ["topic", "partition", "offset", "uuid", "customer_id", "device_id", "ts",

@@ -9,6 +9,8 @@ bounded by one device-minute of traffic.
 
 from __future__ import annotations
 
+import itertools
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -103,7 +105,7 @@ def min_sample_anomalies(rows: DataFrame, min_count: int = 30, threshold: float
 
 
 def iterative_spikes(rows: DataFrame, threshold: float = C.THRESHOLD_SIGMA,
-                     size_ms: int = C.WINDOW_MS, max_rounds: int = 1000) -> DataFrame:
+                     size_ms: int = C.WINDOW_MS) -> DataFrame:
     """Repeat detection per window after removing flagged rows, until a round flags nothing.
 
     Only windows that flagged something in the previous round are scored again
@@ -115,7 +117,7 @@ def iterative_spikes(rows: DataFrame, threshold: float = C.THRESHOLD_SIGMA,
     base = assign_windows(rows, size_ms)
     remaining = base
     found = None
-    for rnd in range(1, max_rounds + 1):
+    for rnd in itertools.count(1):
         flagged = (score_by(remaining, keys).filter(over_threshold("z", threshold))
                    .select(*rows.columns, WS, "z").withColumn("round", F.lit(rnd)))
         flagged = flagged.checkpoint()

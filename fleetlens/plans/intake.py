@@ -90,7 +90,7 @@ def health_alerts(classified: DataFrame, catalog: DataFrame, lookback: int = 6,
     w = Window.partitionBy("customer_id").orderBy("hour_start_ms").rowsBetween(-lookback, -1)
     per = (per.withColumn("_hist", F.count(F.lit(1)).over(w))
               .withColumn("baseline", F.when(F.col("_hist") >= F.lit(min_history), F.avg("rate").over(w))))
-    onboard = tenancy.broadcast_if_small(tenancy.latest_tiers(catalog).select("customer_id", "onboarded_at_ms"))
+    onboard = tenancy.latest_tiers(catalog).select("customer_id", "onboarded_at_ms")
     hits = per.filter(F.col("baseline").isNotNull() & (F.col("requests") >= F.lit(min_requests))
                       & (F.col("rate") >= F.lit(min_rate)) & (F.col("rate") >= F.lit(jump) * F.col("baseline")))
     sev = F.when(F.col("onboarded_at_ms").isNull()

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+from fleetlens.functions.columns import utc_date
 from fleetlens.operators import intake, tenancy, topics
 from fleetlens.plans.common import feed, hour, table
 from fleetlens.plans.intake import requests
@@ -22,27 +23,32 @@ RECORD_COLUMNS = ["request_id", "uuid", "customer_id", "device_id", "ts", "api_i
 DEAD_LETTER_COLUMNS = ["request_id", "method", "body", "received_at_ms", "customer_id", "status", "reason"]
 
 
+def accepted_records(classified: DataFrame) -> DataFrame:
+    """Accepted calls as measurement records with their ingest date."""
+    return intake.to_measurements(classified).withColumn("ingest_date", utc_date("api_ingest_ts"))
+
+
 def run_intake(classified: DataFrame, store: str, dead_letter_store: str) -> tuple[int, int]:
     """Append accepted records and rejected calls; a rerun over the same input adds nothing."""
-    records = (intake.to_measurements(classified)
-               .withColumn("ingest_date", F.to_date(F.timestamp_millis("api_ingest_ts"))))
+    records = accepted_records(classified)
     dead = intake.rejected(classified)
     added = sinks.append_new(records, store, ["ingest_date", "request_id"], ["ingest_date"])
     dropped = sinks.append_new(dead, dead_letter_store, ["request_id"])
     return added, dropped
 
 
-def intake_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def intake_job(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Validated measurement records of accepted calls, written to the measurement store.
 
-    Rejected calls go to the dead-letter table with status and reason.  The job
-    is run twice to show a rerun writes nothing twice.
+    Rejected calls go to the dead-letter table with status and reason.  `store`
+    names the folder of both; a rerun with the same store writes nothing twice.  Without it the
+    run gets a folder of its own.
     """
-    out = run_folder(spark, "intake_job")
+    out = store or run_folder(spark, "intake_job")
     classified = intake.classify(requests(spark, data_dir)).checkpoint()
-    for _ in range(2):
-        run_intake(classified, f"{out}/measurements", f"{out}/dead_letters")
-    return spark.read.parquet(f"{out}/measurements").select(*RECORD_COLUMNS)
+    run_intake(classified, f"{out}/measurements", f"{out}/dead_letters")
+    stored = spark.read.schema(accepted_records(classified).schema)
+    return stored.parquet(f"{out}/measurements").select(*RECORD_COLUMNS)
 
 
 def dead_letter_counts(dead: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens import config as C
-from fleetlens.functions.columns import floor_to
+from fleetlens.functions.columns import floor_to, utc_date
 from fleetlens.operators import dedup, lateness, windows
 from fleetlens.operators.lateness import LABEL, LATE_ACCEPTED, LATE_DROPPED, ON_TIME
 from fleetlens.operators.windows import WS
@@ -109,22 +109,22 @@ def keep_first_firing(alerts: DataFrame) -> DataFrame:
                         F.col("_f.firing").cast("int").alias("first_firing"))
 
 
-def idempotent_alert_sink_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def idempotent_alert_sink_job(spark: SparkSession, data_dir: str,
+                              store: str | None = None) -> DataFrame:
     """Alerts stored under stable IDs; writing the same alerts again adds no row.
 
-    The job's alerts are written twice over, as a replay would; the second write
-    skips every ID already stored.
+    `store` names the table's folder; a rerun or replay with the same store skips every ID
+    already there.  Without it the run gets a folder of its own.
     """
-    out = run_folder(spark, "idempotent_alert_sink_job")
-    alerts = job_alerts(spark, data_dir).checkpoint()
-    for _ in range(2):
-        sinks.append_new(keep_first_firing(alerts), out, ["alert_id"])
-    return spark.read.parquet(out)
+    out = store or run_folder(spark, "idempotent_alert_sink_job")
+    found = keep_first_firing(job_alerts(spark, data_dir))
+    sinks.append_new(found, out, ["alert_id"])
+    return spark.read.schema(found.schema).parquet(out)
 
 
 def write_feed_store(feed_df: DataFrame, path: str) -> None:
     """Store the feed partitioned by UTC date of ingest time."""
-    (feed_df.withColumn("ingest_date", F.to_date(F.timestamp_millis("api_ingest_ts")))
+    (feed_df.withColumn("ingest_date", utc_date("api_ingest_ts"))
             .write.mode("overwrite").partitionBy("ingest_date").parquet(path))
 
 
@@ -133,8 +133,8 @@ def replay_range(spark: SparkSession, store: str, start_ms: int, end_ms: int) ->
 
     The ingest-date predicate prunes the store to the partitions the range touches.
     """
-    d0 = F.to_date(F.timestamp_millis(F.lit(start_ms)))
-    d1 = F.to_date(F.timestamp_millis(F.lit(end_ms - 1)))
+    d0 = utc_date(F.lit(start_ms))
+    d1 = utc_date(F.lit(end_ms - 1))
     stored = spark.read.parquet(store)
     rows = (stored.filter((F.col("ingest_date") >= d0) & (F.col("ingest_date") <= d1))
                   .filter((F.col("api_ingest_ts") >= F.lit(start_ms)) & (F.col("api_ingest_ts") < F.lit(end_ms)))

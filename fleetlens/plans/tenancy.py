@@ -93,7 +93,6 @@ def tenant_load_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return tenancy.load_forecast(tenancy.hourly_load(feed(spark, data_dir)))
 
 
-def tier_rebalance(spark: SparkSession, data_dir: str, capacity_rows: int = 1000,
-                   max_tiers: int = 8) -> DataFrame:
+def tier_rebalance(spark: SparkSession, data_dir: str, capacity_rows: int = 1000) -> DataFrame:
     """Tier count and tenant tier per hour, following overall throughput."""
-    return tenancy.rebalance(tenancy.hourly_load(feed(spark, data_dir)), capacity_rows, max_tiers)
+    return tenancy.rebalance(tenancy.hourly_load(feed(spark, data_dir)), capacity_rows)

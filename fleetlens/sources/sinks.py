@@ -41,6 +41,6 @@ def append_new(df: DataFrame, path: str, key: list[str], partition_by: list[str]
     new = new.dropDuplicates(key)
     new = new.checkpoint()
     n = new.count()
-    if n:
+    if n or stored is None:
         append_table(new, path, partition_by)
     return n

@@ -24,6 +24,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from fleetlens import config as C
 from fleetlens.operators import dedup, lateness, windows
@@ -71,19 +72,19 @@ class WindowDetector:
         valid = dedup.filter_range(rows)
         if self.deduplicate:
             valid = self._dedup(spark, valid, batch_id)
-        write_batch(valid.withColumn(ARRIVAL_HOUR, floor_to("arrival_ts", C.HOUR_MS)),
-                    self.out, "kept", batch_id, [ARRIVAL_HOUR])
-        kept = (read_batches(spark, self.out, "kept").filter(F.col(BATCH) == batch_id)
+        valid = valid.withColumn(ARRIVAL_HOUR, floor_to("arrival_ts", C.HOUR_MS))
+        write_batch(valid, self.out, "kept", batch_id, [ARRIVAL_HOUR])
+        kept = (read_batches(spark, self.out, "kept", schema=valid.schema).filter(F.col(BATCH) == batch_id)
                 .drop(BATCH, ARRIVAL_HOUR))
         labelled = lateness.classify_lateness(kept, self.size_ms, self.delay_ms, self.grace_ms)
-        write_batch(labelled.filter(F.col(LABEL) != F.lit(LATE_DROPPED))
-                            .withColumn(WINDOW_HOUR, floor_to(WS, C.HOUR_MS)),
-                    self.out, "rows", batch_id, [WINDOW_HOUR])
+        live = (labelled.filter(F.col(LABEL) != F.lit(LATE_DROPPED))
+                .withColumn(WINDOW_HOUR, floor_to(WS, C.HOUR_MS)))
+        write_batch(live, self.out, "rows", batch_id, [WINDOW_HOUR])
         top = batch.agg(F.max("api_ingest_ts")).first()[0]
         m_end = top if m_prev is None else (m_prev if top is None else max(m_prev, top))
         write_batch(spark.createDataFrame([(m_end,)], "m_end long"), self.out, "progress", batch_id)
         if self.score and m_end is not None:
-            self._close(spark, m_prev, m_end, batch_id)
+            self._close(spark, m_prev, m_end, batch_id, live.schema)
 
     def _dedup(self, spark: SparkSession, valid: DataFrame, batch_id: int) -> DataFrame:
         memory = read_batches(spark, self.out, "kept", before=batch_id)
@@ -103,9 +104,10 @@ class WindowDetector:
     def _score(self, rows: DataFrame) -> DataFrame:
         return windows.detect_anomalies(rows, self.threshold, self.size_ms).select(*ALERT_COLUMNS)
 
-    def _close(self, spark: SparkSession, m_prev: int | None, m_end: int, batch_id: int) -> None:
+    def _close(self, spark: SparkSession, m_prev: int | None, m_end: int, batch_id: int,
+               schema: T.StructType) -> None:
         hi = m_end - self.close_after_ms            # windows starting at or before hi are closed
-        rows = read_batches(spark, self.out, "rows").filter(F.col(BATCH) <= batch_id)
+        rows = read_batches(spark, self.out, "rows", schema=schema).filter(F.col(BATCH) <= batch_id)
         closing = rows.filter((F.col(WS) <= F.lit(hi)) & (F.col(WINDOW_HOUR) <= F.lit(hi)))
         if m_prev is not None:
             lo = m_prev - self.close_after_ms
@@ -138,7 +140,7 @@ class WindowDetector:
 
 
 def run_detection(spark: SparkSession, source: str, detector: WindowDetector, checkpoint: str,
-                  max_files: int | None = 1) -> None:
+                  max_files: int | None = None) -> None:
     """Run the detector over the landed feed until everything landed so far is processed."""
     s = scan_measurements(spark, source, streaming=True, max_files_per_trigger=max_files).drop("event_time")
     run_until_done(start_foreach(s, detector, checkpoint, "append", "window_detector"))
@@ -197,13 +199,13 @@ class StuckRunTracker:
         spark = batch.sparkSession
         valid = dedup.filter_range(batch.select(*FEED_COLUMNS))
         kept = self._dedup._dedup(spark, valid, batch_id)
-        write_batch(kept.withColumn(ARRIVAL_HOUR, floor_to("arrival_ts", C.HOUR_MS)),
-                    self.out, "kept", batch_id, [ARRIVAL_HOUR])
-        new = (read_batches(spark, self.out, "kept").filter(F.col(BATCH) == batch_id)
+        kept = kept.withColumn(ARRIVAL_HOUR, floor_to("arrival_ts", C.HOUR_MS))
+        write_batch(kept, self.out, "kept", batch_id, [ARRIVAL_HOUR])
+        new = (read_batches(spark, self.out, "kept", schema=kept.schema).filter(F.col(BATCH) == batch_id)
                .drop(BATCH, ARRIVAL_HOUR).withColumn("chunk", floor_to("api_ingest_ts", self.chunk_ms)))
         write_batch(new, self.out, "chunk_rows", batch_id, ["chunk"])
         touched = new.select(*DEVICE, "chunk").distinct()
-        stored = read_batches(spark, self.out, "chunk_rows").filter(F.col(BATCH) <= batch_id)
+        stored = read_batches(spark, self.out, "chunk_rows", schema=new.schema).filter(F.col(BATCH) <= batch_id)
         # The join on the partition column lets dynamic partition pruning skip untouched chunks.
         rows = stored.join(touched, DEVICE + ["chunk"], "left_semi").drop(BATCH, "chunk")
         write_batch(stuck.pieces(stuck.local_runs(rows, self.chunk_ms)), self.out, "pieces", batch_id)
@@ -216,6 +218,6 @@ class StuckRunTracker:
 
 
 def run_stuck_tracker(spark: SparkSession, source: str, tracker: StuckRunTracker, checkpoint: str,
-                      max_files: int | None = 1) -> None:
+                      max_files: int | None = None) -> None:
     s = scan_measurements(spark, source, streaming=True, max_files_per_trigger=max_files).drop("event_time")
     run_until_done(start_foreach(s, tracker, checkpoint, "append", "stuck_runs"))

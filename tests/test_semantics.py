@@ -11,6 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from fleetlens.functions.columns import utc_date
 from fleetlens import schema as S
 from fleetlens.functions.columns import alert_message, one_decimal
 from fleetlens.operators import dedup, intake, lateness, topics, windows
@@ -253,17 +254,55 @@ def test_long_resend_chain_matches_model(spark):
     assert ann == {r["seq"]: (id(r) not in hits, hits.get(id(r))) for r in full}
 
 
-@pytest.mark.parametrize("largest", [None, dedup.COLLECT_MAX_ROWS + 1])
-def test_long_groups_both_paths(spark, largest):
-    # Resends of one device time spread over hours: folded in memory, or by pointer doubling.
+def test_long_groups(spark):
+    # Resends of one device time spread over hours without a pause.
     rows = [dict(uuid=f"r{i}", ts=1 + (i % 2), arrival_ts=i * 250_000) for i in range(30)]
     rows += [dict(uuid="r3", ts=2, arrival_ts=750_000, seq=3)]
     full = [dict(r, customer_id="c0", device_id="d0", api_ingest_ts=r["arrival_ts"], reading=20.0,
                  seq=r.get("seq", i)) for i, r in enumerate(rows)]
     df = feed_df(spark, full)
     keys = ["customer_id", "device_id", "ts"]
-    size = dedup.largest_long_group(df, keys) if largest is None else largest
-    got = {r["seq"]: r[dedup.KEPT] for r in rows_of(dedup.annotate_ttl_chain(df, keys, largest_long=size))
+    got = {r["seq"]: r[dedup.KEPT] for r in rows_of(dedup.annotate_ttl_chain(df, keys))
            if r[dedup.KEPT]}
     model, _ = M.dedup(full, "ts")
     assert sorted(got) == sorted(r["seq"] for r in model)
+
+
+def test_long_chain_of_linked_device_times(spark):
+    # Each message ID returns once with the next device time: 90 device times hang together.
+    full = [dict(uuid=f"u{(i + 1) // 2}", ts=i // 2, arrival_ts=i * 1000, seq=i, customer_id="c0",
+                 device_id="d0", api_ingest_ts=i * 1000, reading=20.0) for i in range(180)]
+    model, _ = M.dedup(full)
+    got = [r["seq"] for r in rows_of(dedup.dedup_measurements(feed_df(spark, full)))]
+    assert sorted(got) == sorted(r["seq"] for r in model)
+
+
+@pytest.mark.parametrize("value", [21.1, 0.1, -3.3])
+def test_constant_window_never_alerts(spark, value):
+    rows = [dict(uuid=f"u{i}", ts=i, arrival_ts=i * 100, seq=i, customer_id="c0", device_id="d0",
+                 api_ingest_ts=i * 100, reading=value) for i in range(100)]
+    # Two rows of the next window move the watermark past the first one, then a late row follows.
+    rows += [dict(rows[0], uuid=f"n{i}", ts=200 + i, seq=100 + i, arrival_ts=66_000 + i,
+                  api_ingest_ts=66_000) for i in range(2)]
+    rows += [dict(rows[0], uuid="late", ts=300, seq=102, arrival_ts=67_000, api_ingest_ts=30_000)]
+    labelled = lateness.classify_lateness(lateness.with_max_before(feed_df(spark, rows)))
+    fires, candidates = lateness.firings(labelled)
+    assert fires.count() == 3 and fires.where("stddev > 0").count() == 0
+    assert lateness.firing_alerts(fires, candidates).count() == 0
+
+
+@pytest.mark.parametrize("tail", ["", "]", "] junk", ", 1", '] "x"'])
+def test_topic_value_is_one_object(spark, tail):
+    value = '{"uuid":"u","ts":1,"apiIngestTs":2,"reading":3.5}' + tail
+    df = spark.createDataFrame([(b"d@c", value.encode())], "key binary, value binary")
+    assert topics.decode(df).first()["reason"] == ("not json" if tail else None)
+
+
+def test_utc_date_ignores_session_zone(spark):
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+    try:
+        day = spark.range(1).select(utc_date(F.lit(86_400_000 - 1)).cast("string")).first()[0]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert day == "1970-01-01"
