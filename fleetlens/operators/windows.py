@@ -64,16 +64,13 @@ def window_stats(rows: DataFrame, size_ms: int = C.WINDOW_MS) -> DataFrame:
 def score_by(rows: DataFrame, keys: list[str], min_count: int | None = None) -> DataFrame:
     """Add n, mean, stddev and z per group of `keys`; groups under `min_count` rows are dropped.
 
-    Window aggregates over the group (no ordering, whole-group frame) keep this
-    to one exchange on the group keys, with no second pass over the input.
+    Statistics are aggregated before they are shuffled and then joined back, so the rows of one
+    busy group can be split over tasks.  `rows` is read twice; pass a materialized table.
     """
-    w = Window.partitionBy(*keys)
-    x = F.col("reading")
-    scored = (rows.withColumn("n", F.count(F.lit(1)).over(w))
-                  .withColumn("mean", F.avg(x).over(w))
-                  .withColumn("stddev", F.stddev_pop(x).over(w)))
+    stats = stats_by(rows, keys).select(*keys, "n", "mean", "stddev")
     if min_count is not None:
-        scored = scored.filter(F.col("n") >= F.lit(min_count))
+        stats = stats.filter(F.col("n") >= F.lit(min_count))
+    scored = rows.join(stats, keys)
     return scored.withColumn("z", score("reading", "mean", "stddev"))
 
 

@@ -58,7 +58,7 @@ def alerts_of(kept_rows: DataFrame) -> DataFrame:
 
 
 def alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return alerts_of(kept(spark, data_dir))
+    return alerts_of(kept_shared(spark, data_dir))
 
 
 def hour(c: str) -> F.Column:

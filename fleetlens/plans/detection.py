@@ -9,8 +9,10 @@ from fleetlens import config as C
 from fleetlens.functions.columns import floor_to, over_threshold, score, valid_reading
 from fleetlens.operators import dedup, stuck, tenancy, windows
 from fleetlens.operators.windows import WS
-from fleetlens.plans.common import alerts, alerts_of, feed, kept, kept_shared, table
+from fleetlens.plans.common import alerts, alerts_of, feed, kept, kept_shared, table, materialize
 from fleetlens.schema import DEVICE
+from fleetlens.sources.sinks import write_alert_lines
+from fleetlens.sources.workspace import run_folder
 
 ALERT_COLUMNS = ["customer_id", "device_id", WS, "seq", "uuid", "ts", "reading", "z"]
 
@@ -22,7 +24,7 @@ def window_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every deduplicated reading with its z against its own device minute."""
-    return windows.score_readings(kept(spark, data_dir)).select(*ALERT_COLUMNS)
+    return windows.score_readings(kept_shared(spark, data_dir)).select(*ALERT_COLUMNS)
 
 
 def detect_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,26 +32,29 @@ def detect_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     return alerts(spark, data_dir).select(*ALERT_COLUMNS, "message")
 
 
-def format_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The alert line of each detected anomaly."""
-    return alerts(spark, data_dir).select("seq", "message")
+def format_alerts(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """The alert line of each detected anomaly, also written as text to `folder` (by default a
+    folder of this run)."""
+    lines = materialize(alerts(spark, data_dir).select("seq", "message"))
+    write_alert_lines(lines, folder or run_folder(spark, "alert_lines"))
+    return lines
 
 
 def sliding_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Anomalies over one-minute windows starting every 30 seconds."""
-    return (windows.sliding_anomalies(kept(spark, data_dir))
+    return (windows.sliding_anomalies(kept_shared(spark, data_dir))
             .select("customer_id", "device_id", WS, "seq", "uuid", "reading", "z"))
 
 
 def min_sample_anomalies(spark: SparkSession, data_dir: str, min_count: int = 30) -> DataFrame:
     """Anomalies only in device windows holding at least `min_count` rows."""
-    return (windows.min_sample_anomalies(kept(spark, data_dir), min_count)
+    return (windows.min_sample_anomalies(kept_shared(spark, data_dir), min_count)
             .select("customer_id", "device_id", WS, "n", "seq", "uuid", "reading", "z"))
 
 
 def iterative_spike_detection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spikes hidden by larger ones: detection repeated after removing flagged rows."""
-    return (windows.iterative_spikes(kept(spark, data_dir))
+    return (windows.iterative_spikes(kept_shared(spark, data_dir))
             .select("customer_id", "device_id", WS, "seq", "reading",
                     F.col("round").cast("int").alias("round"), "z"))
 
@@ -92,12 +97,12 @@ def device_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def detect_stuck_sensors(spark: SparkSession, data_dir: str, min_run: int = 5) -> DataFrame:
     """Runs of at least `min_run` identical consecutive readings per device."""
-    return stuck.stuck_runs(kept(spark, data_dir), min_run)
+    return stuck.stuck_runs(kept_shared(spark, data_dir), min_run)
 
 
 def remove_stuck_readings(spark: SparkSession, data_dir: str, min_run: int = 5) -> DataFrame:
     """Deduplicated rows that are not part of a stuck-sensor run."""
-    return stuck.remove_stuck(kept(spark, data_dir), min_run)
+    return stuck.remove_stuck(kept_shared(spark, data_dir), min_run)
 
 
 def apply_device_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,7 +111,7 @@ def apply_device_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
                                         table(spark, data_dir, "device_profiles"))
     valid = typed.filter(valid_reading("reading", F.col("lo"), F.col("hi")))
     ann = dedup.annotate_dedup(valid)
-    rows = windows.assign_windows(ann.filter(F.col(dedup.KEPT)))
+    rows = materialize(windows.assign_windows(ann.filter(F.col(dedup.KEPT))))
     keys = DEVICE + [WS]
     stats = windows.stats_by(rows, keys).select(*keys, "mean", "stddev")
     scored = rows.join(stats, keys, "inner").withColumn("z", score("reading", "mean", "stddev"))

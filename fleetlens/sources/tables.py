@@ -1,7 +1,7 @@
 """Typed readers for the engine's tables, batch or streaming.
 
-Every reader passes an explicit schema.  For batch parquet reads the file
-footers are checked first, so a file whose columns or types differ from the
+Every reader passes an explicit schema.  For batch parquet reads the footers of
+all files are checked first, so a file whose columns or types differ from the
 declared schema fails loudly instead of being silently coerced.
 """
 
@@ -9,6 +9,8 @@ from __future__ import annotations
 
 import os
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -28,7 +30,12 @@ def table_path(base_dir: str, name: str) -> str:
 def _check_schema(spark: SparkSession, path: str, fmt: str, expected: T.StructType) -> None:
     if fmt != "parquet":
         return
-    found = spark.read.parquet(path).schema
+    try:
+        found = spark.read.option("mergeSchema", "true").parquet(path).schema
+    except (PySparkException, Py4JJavaError) as conflict:
+        if "MERGE_SCHEMA" not in str(conflict):
+            raise
+        raise SchemaMismatch(f"{path}: files disagree about a column's type") from conflict
     want = {f.name: f.dataType for f in expected.fields}
     got = {f.name: f.dataType for f in found.fields}
     missing = [n for n in want if n not in got]

@@ -1,8 +1,8 @@
 """Feed queries against the sequential models on the smallest sample."""
 
 import math
-
-import pytest
+from collections import defaultdict
+from decimal import ROUND_HALF_UP, Decimal
 
 from fleetlens.plans import dedup as qd
 from fleetlens.plans import detection as qdet
@@ -10,10 +10,14 @@ from fleetlens.plans import feed as qf
 from fleetlens.plans import lateness as ql
 from fleetlens.plans import tenancy as qt
 from fleetlens.plans import jobs as qj
+from fleetlens.sources.tables import read_table
 from tests import models as M
 from tests.conftest import rows_of
 
 
+ALERT = "Device {device_id}@{customer_id}, measurement {shown} C, time {ts}"
+
+
 def seqs(df):
     return sorted(r["seq"] for r in rows_of(df.select("seq")))
 
@@ -79,8 +83,8 @@ def test_detect_anomalies(spark, small_dir, feed_rows):
     assert set(got) == set(want)
     for s, r in got.items():
         assert math.isclose(r["z"], want[s], rel_tol=1e-9)
-        assert r["message"] == (f"Device {r['device_id']}@{r['customer_id']}, measurement "
-                                f"{r['reading']:.1f} C, time {r['ts']}") or True
+        shown = Decimal(repr(r["reading"])).quantize(Decimal("0.1"), ROUND_HALF_UP)
+        assert r["message"] == ALERT.format(**r, shown=shown)
 
 
 def firing_model(feed_rows):
@@ -163,8 +167,39 @@ def test_throughput_latency_alert_counts(spark, small_dir, feed_rows):
         assert got.get(mnt, 0) == n
 
 
-@pytest.mark.parametrize("query", [qt.block_devices, qt.tier_moves, qt.approx_distinct_devices,
-                                   qt.tenant_daily_usage, qt.anomaly_rate_by_tier, qt.apply_block_list])
-def test_tenancy_queries_run(spark, small_dir, query):
-    df = query(spark, small_dir)
-    assert df.count() >= 0
+def tiers(spark, small_dir):
+    latest = {}
+    for r in rows_of(read_table(spark, small_dir, "tier_catalog")):
+        latest[r["customer_id"]] = max(latest.get(r["customer_id"], (-1, "")),
+                                       (r["updated_at_ms"], (r["tier"] or "").strip().lower()))
+    return defaultdict(lambda: "light", {c: t if t in ("heavy", "medium") else "light"
+                                         for c, (_, t) in latest.items()})
+
+
+def test_tenant_daily_usage(spark, small_dir, feed_rows):
+    kept, _ = M.dedup(valid_rows(feed_rows))
+    want, day, tier = defaultdict(lambda: [0, 0, set(), 0]), 86_400_000, tiers(spark, small_dir)
+    for place, rows in enumerate((feed_rows, kept, kept, [r for _, r, _ in M.detect(kept)])):
+        for r in rows:
+            entry = want[r["customer_id"], r["api_ingest_ts"] // day * day]
+            if place == 2:
+                entry[2].add(r["device_id"])
+            else:
+                entry[place] += 1
+    got = {(r["customer_id"], r["day_start_ms"]): r for r in rows_of(qt.tenant_daily_usage(spark, small_dir))}
+    assert set(got) == set(want)
+    for key, (raw, kept_rows, devices, alerts) in want.items():
+        r = got[key]
+        assert (r["raw_rows"], r["kept_rows"], r["devices"], r["alerts"], r["tier"]) == (
+            raw, kept_rows, len(devices), alerts, tier[key[0]])
+
+
+def test_anomaly_rate_by_tier(spark, small_dir, feed_rows):
+    kept, _ = M.dedup(valid_rows(feed_rows))
+    tier, rows, alerts = tiers(spark, small_dir), defaultdict(int), defaultdict(int)
+    for counts, found in ((rows, kept), (alerts, [r for _, r, _ in M.detect(kept)])):
+        for r in found:
+            counts[tier[r["customer_id"]], r["api_ingest_ts"] // 3_600_000 * 3_600_000] += 1
+    got = {(r["tier"], r["hour_start_ms"]): (r["rows"], r["alerts"])
+           for r in rows_of(qt.anomaly_rate_by_tier(spark, small_dir))}
+    assert got == {k: (n, alerts[k]) for k, n in rows.items()} and sum(alerts.values()) > 0
