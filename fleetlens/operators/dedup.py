@@ -16,9 +16,8 @@ reduces to an independent TTL chain per `(device, ts)` group:
   busiest device over all tasks, since its readings carry distinct times;
 * each group is cut wherever a row arrives a TTL or more after the row before it;
   runs that span less than the TTL keep exactly their first row (the common case);
-* only rows of runs spanning at least the TTL (repeats without a pause) go through the
-  chain search: per TTL bucket, each entry's successor (first entry at least a
-  TTL later), then pointer doubling from each group's first entry.
+* only rows of runs spanning at least the TTL (repeats without a pause) are judged one
+  after the other, in sorted order and with one remembered row.
 
 If some message ID is seen with several device times, the affected rows are
 connected through those IDs; their components are found by star
@@ -27,16 +26,18 @@ contraction and folded exactly per component on the executors.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fleetlens import config as C
-from fleetlens.functions.columns import floor_to
 from fleetlens.schema import DEVICE
 from fleetlens.operators.components import connected_components
-from fleetlens.sources.workspace import materialize, shared_root
+from fleetlens.sources.workspace import materialize
 
 ORDER = ["arrival_ts", "seq"]
 
@@ -60,94 +61,25 @@ def _entry() -> F.Column:
     return F.struct(F.col("arrival_ts").alias("a"), F.col("seq").alias("s"), F.col("uuid").alias("u"))
 
 
-def _chain_next(entries: DataFrame, keys: list[str], ttl_ms: int) -> DataFrame:
-    """For each entry (keys, a, s, u): the first entry of its group arriving at least ttl_ms later.
-
-    Entries are cut into buckets of ttl_ms arrival time.  The successor of an
-    entry of bucket B is either in bucket B + ttl (found by a running "last
-    entry" over that bucket, with the entry's threshold inserted as a probe) or
-    the first entry of the first non-empty bucket after it.  Every window covers
-    one bucket of one group, so no task holds a whole group.
-    """
-    e = entries.withColumn("_B", floor_to("a", ttl_ms))
-    entry = F.struct("a", "s", "u")
-    mine = e.select(*keys, "_B", F.col("a").alias("_v"), entry.alias("_e"), F.lit(False).alias("_probe"),
-                    F.col("s").alias("_o"), F.lit(None).cast("struct<a:bigint,s:bigint>").alias("_from"))
-    probes = e.select(*keys, (F.col("_B") + F.lit(ttl_ms)).alias("_B"), (F.col("a") + F.lit(ttl_ms)).alias("_v"),
-                      F.lit(None).cast(mine.schema["_e"].dataType).alias("_e"), F.lit(True).alias("_probe"),
-                      F.col("s").alias("_o"), F.struct("a", "s").alias("_from"))
-    down = (Window.partitionBy(*keys, "_B")
-            .orderBy(F.col("_v").desc(), F.col("_probe").asc(), F.col("_o").desc())
-            .rowsBetween(Window.unboundedPreceding, 0))
-    near = (mine.unionByName(probes)
-                .withColumn("_nx", F.last("_e", ignorenulls=True).over(down))
-                .filter(F.col("_probe"))
-                .select(*keys, (F.col("_B") - F.lit(ttl_ms)).alias("_B"), "_from", "_nx"))
-    firsts = e.groupBy(*keys, "_B").agg(F.min(entry).alias("_first"))
-    by_bucket = Window.partitionBy(*keys).orderBy("_B")
-    l1, l2 = F.lead(F.struct("_B", "_first"), 1).over(by_bucket), F.lead(F.struct("_B", "_first"), 2).over(by_bucket)
-    far = firsts.select(*keys, "_B", F.when(l1["_B"] > F.col("_B") + F.lit(ttl_ms), l1["_first"])
-                        .otherwise(l2["_first"]).alias("_far"))
-    return (near.join(far, keys + ["_B"], "left")
-                .select(*keys, "_from", F.coalesce("_nx", "_far").alias("_next")))
-
-
-def _chain(entries: DataFrame, keys: list[str], ttl_ms: int) -> DataFrame:
-    """Kept entries (keys, a, s, u) of each group: its first entry and every successor after it.
-
-    Pointer doubling: the kept set S starts with each group's first entry and
-    absorbs J(S), where J jumps 2^j successors ahead and is squared each round;
-    after k rounds S holds the first 2^k chain members.  A few small joins per
-    round; it stops when no group's chain grows.
-    """
-    shared_root(entries.sparkSession)
-    jump = (_chain_next(entries, keys, ttl_ms).filter(F.col("_next").isNotNull())
-            .select(*keys, F.col("_from.a").alias("a"), F.col("_from.s").alias("s"), "_next")).checkpoint()
-    kept = (entries.groupBy(*keys).agg(F.min(F.struct("a", "s", "u")).alias("_e"))
-                   .select(*keys, "_e.a", "_e.s", "_e.u")).checkpoint()
-    size = kept.count()
-    while True:
-        reached = kept.join(jump, keys + ["a", "s"], "inner").select(*keys, "_next.a", "_next.s", "_next.u")
-        grown = kept.unionByName(reached).dropDuplicates(keys + ["a", "s"]).checkpoint()
-        new_size = grown.count()
-        kept = grown
-        if new_size == size:
-            break
-        size = new_size
-        nxt = jump.select(*keys, F.col("a").alias("_na"), F.col("s").alias("_ns"), F.col("_next").alias("_n2"))
-        jump = (jump.join(nxt, [*keys], "inner")
-                    .filter((F.col("_next.a") == F.col("_na")) & (F.col("_next.s") == F.col("_ns")))
-                    .select(*keys, "a", "s", F.col("_n2").alias("_next"))).checkpoint()
-    return kept
-
-
-def _decide_long(rows: DataFrame, keys: list[str], ttl_ms: int) -> DataFrame:
-    """Kept flag and hit uuid for all rows of groups spanning at least the TTL."""
-    cols = rows.columns
-    entries = rows.select(*keys, F.col("arrival_ts").alias("a"), F.col("seq").alias("s"),
-                          F.col("uuid").alias("u")).dropDuplicates(keys + ["a", "s"])
-    kept = _chain(entries, keys, ttl_ms)
-    # A dropped row's remembered entry arrived less than ttl_ms before it: same or previous bucket.
-    marks = kept.select(*keys, "a", "s", F.struct("a", "s", "u").alias("_k"))
-    marks = (marks.withColumn("_B", floor_to("a", ttl_ms))
-                  .unionByName(marks.withColumn("_B", floor_to("a", ttl_ms) + F.lit(ttl_ms))))
-    data = rows.withColumn("_B", floor_to("arrival_ts", ttl_ms))
-    both = (data.select(*cols, "_B", F.col("arrival_ts").alias("a"), F.col("seq").alias("s"),
-                        F.lit(1).alias("_kind"), F.lit(None).cast(marks.schema["_k"].dataType).alias("_k"))
-            .unionByName(marks.select(*[F.col(c) if c in keys else F.lit(None).cast(rows.schema[c].dataType).alias(c)
-                                        for c in cols],
-                                      "_B", "a", "s", F.lit(0).alias("_kind"), "_k")))
-    w = Window.partitionBy(*keys, "_B").orderBy("a", "s", "_kind")
-    both = (both.withColumn("_in_force", F.last("_k", ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, 0)))
-                .withColumn("_prev_kind", F.lag("_kind").over(w))
-                .withColumn("_prev_s", F.lag("s").over(w))
-                .filter(F.col("_kind") == 1))
-    is_self = (F.col("_in_force.a") == F.col("a")) & (F.col("_in_force.s") == F.col("s"))
-    first_copy = ~F.coalesce((F.col("_prev_kind") == 1) & (F.col("_prev_s") == F.col("s")), F.lit(False))
-    kept_flag = F.coalesce(is_self & first_copy, F.lit(False))
-    return (both.withColumn(KEPT, kept_flag)
-                .withColumn("_hit_uuid", F.when(~F.col(KEPT), F.col("_in_force.u")))
-                .select(*cols, KEPT, "_hit_uuid"))
+def _judge_in_order(keys: list[str], ttl_ms: int):
+    """Judges rows that arrive sorted by `keys` and arrival, remembering only the last kept row."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        group = last = hit = None
+        for batch in batches:
+            kept, hits = [], []
+            names = [*keys, "arrival_ts", "uuid"]
+            for *key, arrival, uuid in zip(*(batch[name].to_pylist() for name in names)):
+                if key != group or arrival - last >= ttl_ms:
+                    group, last, hit = key, arrival, uuid
+                    kept.append(True)
+                    hits.append(None)
+                else:
+                    kept.append(False)
+                    hits.append(hit)
+            yield pa.RecordBatch.from_arrays(
+                [*batch.columns, pa.array(kept, pa.bool_()), pa.array(hits, pa.string())],
+                [*batch.schema.names, KEPT, "_hit_uuid"])
+    return run
 
 
 def annotate_ttl_chain(df: DataFrame, keys: list[str], ttl_ms: int = C.DEDUP_TTL_MS) -> DataFrame:
@@ -159,8 +91,8 @@ def annotate_ttl_chain(df: DataFrame, keys: list[str], ttl_ms: int = C.DEDUP_TTL
     A row that arrives at least a TTL after the row before it is kept whatever came
     earlier, so every group falls into independent runs there.  A run that spans less
     than the TTL keeps its first row.  The rows of longer runs, repeats without a
-    pause of a TTL, go through a bucketed successor search and pointer doubling
-    (`_chain`), which never gathers a run in one task.
+    pause of a TTL, are rare; they are sorted and judged one after the other, which
+    holds one row in memory however long a run is.
     """
     cols = df.columns
     order = Window.partitionBy(*keys).orderBy(*ORDER)
@@ -175,11 +107,11 @@ def annotate_ttl_chain(df: DataFrame, keys: list[str], ttl_ms: int = C.DEDUP_TTL
               .withColumn(KEPT, F.col("_rn") == 1)
               .withColumn("_hit_uuid", F.when(F.col("_rn") != 1, F.col("_first.u")))
               .select(*cols, KEPT, "_hit_uuid"))
-    long_rows = d.filter("_long").select(*cols, RUN)
-    if long_rows.isEmpty():
-        return short
-    decided = _decide_long(materialize(long_rows, "long_runs"), keys + [RUN], ttl_ms)
-    return short.unionByName(decided.drop(RUN))
+    schema = T.StructType([*df.schema.fields, T.StructField(KEPT, T.BooleanType()),
+                           T.StructField("_hit_uuid", T.StringType())])
+    long_runs = (d.filter("_long").select(*cols).repartition(*keys)
+                  .sortWithinPartitions(*keys, *ORDER).mapInArrow(_judge_in_order(keys, ttl_ms), schema))
+    return short.unionByName(long_runs)
 
 
 def _kept_rows(annotated: DataFrame, columns: list[str]) -> DataFrame:
