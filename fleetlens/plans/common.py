@@ -38,18 +38,18 @@ def kept_shared(spark: SparkSession, data_dir: str) -> DataFrame:
     return materialize(kept(spark, data_dir))
 
 
-def kept_with_watermark(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Deduplicated rows carrying the watermark input `max_before_ms` of their arrival.
+def label_feed(rows: DataFrame) -> DataFrame:
+    """Deduplicated rows of the feed `rows` with window_start_ms and their lateness label.
 
-    The watermark is computed over the whole feed (invalid rows and duplicates
+    The watermark is computed over all of `rows` (invalid rows and duplicates
     advance it too) before validation and deduplication drop rows.
     """
-    return materialize(dedup.dedup_measurements(lateness.with_max_before(feed(spark, data_dir))))
+    return lateness.classify_lateness(materialize(dedup.dedup_measurements(lateness.with_max_before(rows))))
 
 
 def labelled(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Deduplicated rows with window_start_ms and their lateness label."""
-    return lateness.classify_lateness(kept_with_watermark(spark, data_dir))
+    """The landed feed, deduplicated and labelled."""
+    return label_feed(feed(spark, data_dir))
 
 
 def alerts_of(kept_rows: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from fleetlens.functions.columns import floor_to, utc_date
 from fleetlens.operators import dedup, lateness, windows
 from fleetlens.operators.lateness import LABEL, LATE_ACCEPTED, LATE_DROPPED, ON_TIME
 from fleetlens.operators.windows import WS
-from fleetlens.plans.common import feed, labelled, materialize
+from fleetlens.plans.common import feed, label_feed, labelled, materialize
 from fleetlens.schema import DEVICE, FEED_COLUMNS
 from fleetlens.sources import sinks
 from fleetlens.sources.workspace import run_folder
@@ -44,9 +44,14 @@ def window_firings(spark: SparkSession, data_dir: str) -> DataFrame:
     return lateness.window_firings(labelled(spark, data_dir), materialize=materialize)
 
 
+def feed_alerts(rows: DataFrame) -> DataFrame:
+    """Alert lines of every firing, with `rows` as the whole feed."""
+    return lateness.alert_lines(label_feed(rows), materialize=materialize)
+
+
 def job_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alert lines of every firing, with the time each firing is emitted (`_trigger_at`)."""
-    return lateness.alert_lines(labelled(spark, data_dir), materialize=materialize)
+    return feed_alerts(feed(spark, data_dir))
 
 
 def anomaly_detection_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -55,6 +55,13 @@ DEVICE_REGISTRY = T.StructType([
     T.StructField("firmware", T.StringType()),
 ])
 
+FIRMWARE_UPDATES = T.StructType([
+    T.StructField("customer_id", T.StringType()),
+    T.StructField("device_id", T.StringType()),
+    T.StructField("firmware", T.StringType()),
+    T.StructField("installed_at_ms", T.LongType()),
+])
+
 DEVICE_PROFILES = T.StructType([
     T.StructField("device_type", T.StringType()),
     T.StructField("unit", T.StringType()),
@@ -81,6 +88,7 @@ TABLES = {
     "topic_records": TOPIC_RECORDS,
     "tier_catalog": TIER_CATALOG,
     "device_registry": DEVICE_REGISTRY,
+    "firmware_updates": FIRMWARE_UPDATES,
     "device_profiles": DEVICE_PROFILES,
     "block_list": BLOCK_LIST,
 }
