@@ -1,10 +1,17 @@
 """SimHash near-duplicates: 64-bit fingerprints linked within a Hamming distance.
 
-Links are found with vantage-point trees.  The top of one tree, fitted on a bounded sample, splits
-the distinct fingerprints into shards by their distance to vantage points.  A fingerprint also
-visits every shard that its search ball may reach by the triangle inequality, so that pairs across
-shard boundaries are found, exactly and once.  Inside a shard the same splitting goes on until
-groups are small enough to compare directly.  Shards return a spanning forest instead of pairs.
+Links are found with vantage-point trees.  Their tops, fitted on a bounded sample, split the
+distinct fingerprints into shards by their distance to vantage points.  A fingerprint also visits
+every shard that its search ball may reach by the triangle inequality, so that pairs across shard
+boundaries are found exactly.
+
+Unrelated fingerprints differ in about half their bits, so a ball of a few bits over all 64 reaches
+much of the tree, and more of it the deeper the tree.  Therefore each tree measures distance over
+one part of the bits.  With one part more than the bits that may differ, every pair agrees in some
+part, and there the ball has radius zero: a fingerprint has one shard a tree, however many shards
+there are.  Only where a part can't tell fingerprints apart does its tree go on over all bits.
+Inside a shard the splitting goes on over all bits until groups are small enough to compare
+directly.  Shards return a spanning forest instead of pairs.
 """
 
 from __future__ import annotations
@@ -28,6 +35,7 @@ TREE_SAMPLE = 65_536  # fingerprints that the top of the tree is fitted on
 SHARD_SIZE = 8_192  # fingerprints a shard should hold, and at least 16 of the sample
 LEAF_SIZE = 512
 CHUNK = 65_536
+ALL_BITS = np.uint64(2 ** 64 - 1)
 
 
 def fingerprint(text: str | None, words_per_shingle: int = SHINGLE_WORDS) -> int:
@@ -66,16 +74,24 @@ def fingerprints(docs: DataFrame, words_per_shingle: int = SHINGLE_WORDS) -> Dat
     return rows.mapInArrow(run, "doc_id long, fingerprint long")
 
 
-def _distance(points: np.ndarray, to: np.uint64) -> np.ndarray:
-    return np.bitwise_count(points ^ to)
+def _parts(max_bits: int) -> list[np.uint64]:
+    """Masks of `max_bits` + 1 parts of the bits; fingerprints within `max_bits` agree in one."""
+    count = min(max_bits, 63) + 1
+    edges = [64 * i // count for i in range(count + 1)]
+    return [np.uint64((1 << high) - (1 << low)) for low, high in zip(edges, edges[1:])]
 
 
-def _vantage(points: np.ndarray, reach: int) -> tuple[np.uint64, int] | None:
-    """The vantage point and radius, of a few tried, that leave the fewest points near the border;
-    None when no radius splits the points."""
+def _distance(points: np.ndarray, to: np.uint64, bits: np.uint64 = ALL_BITS) -> np.ndarray:
+    return np.bitwise_count((points ^ to) & bits)
+
+
+def _vantage(points: np.ndarray, reach: int,
+             bits: np.uint64 = ALL_BITS) -> tuple[np.uint64, int, int, np.uint64] | None:
+    """A split (vantage point, radius, reach, bits): of a few tried, the one that leaves the fewest
+    points near the border; None when no radius splits the points."""
     best = None
     for at in np.linspace(0, len(points) - 1, 8).astype(int):
-        d = _distance(points, points[at])
+        d = _distance(points, points[at], bits)
         radius = int(np.median(d))
         if radius == d.max():
             radius -= 1
@@ -84,40 +100,44 @@ def _vantage(points: np.ndarray, reach: int) -> tuple[np.uint64, int] | None:
         cost = max(inner, len(points) - inner) + border
         if 0 < inner < len(points) and (best is None or cost < best[0]):
             best = cost, points[at], radius
-    return best and best[1:]
+    return best and (*best[1:], reach, bits)
 
 
-def _fit_tree(points: np.ndarray, depth: int, reach: int):
-    """The top of the tree as nested (vantage, radius, inner, outer); leaves are None."""
-    split = _vantage(points, reach) if depth and len(points) > 1 else None
+def _fit_tree(points: np.ndarray, depth: int, reach: int, part: np.uint64):
+    """The top of a tree over `part` as nested (split, inner, outer); leaves are None.  Points that
+    are equal in `part` are split over all bits, with the whole reach."""
+    if depth == 0 or len(points) < 2:
+        return None
+    split = _vantage(points, 0, part) or _vantage(points, reach)
     if split is None:
         return None
-    inner = _distance(points, split[0]) <= split[1]
-    return (*split, _fit_tree(points[inner], depth - 1, reach),
-            _fit_tree(points[~inner], depth - 1, reach))
+    inner = _distance(points, split[0], split[3]) <= split[1]
+    return (split, _fit_tree(points[inner], depth - 1, reach, part),
+            _fit_tree(points[~inner], depth - 1, reach, part))
 
 
-def _split(home: np.ndarray, guests: np.ndarray, vantage: np.uint64, radius: int, reach: int):
+def _split(home: np.ndarray, guests: np.ndarray, vantage: np.uint64, radius: int, reach: int,
+           bits: np.uint64):
     """(home, guests) of the inner and of the outer side.  Outer points near the border visit the
     inner side, which finds every pair across it once."""
-    d, g = _distance(home, vantage), _distance(guests, vantage)
+    d, g = _distance(home, vantage, bits), _distance(guests, vantage, bits)
     inner = d <= radius
     visitors = home[~inner & (d <= radius + reach)]
     return ((home[inner], np.concatenate([guests[g <= radius + reach], visitors])),
             (home[~inner], guests[g > radius - reach]))
 
 
-def _route(tree, home, guests, reach: int, name: int = 1):
+def _route(tree, home, guests, name: int = 1):
     """Yield (shard, home, guests) for the leaves under `tree`."""
     if len(home) + len(guests) == 0:
         return
     if tree is None:
         yield name, home, guests
         return
-    vantage, radius, inner, outer = tree
-    sides = _split(home, guests, vantage, radius, reach)
-    yield from _route(inner, *sides[0], reach, 2 * name)
-    yield from _route(outer, *sides[1], reach, 2 * name + 1)
+    split, inner, outer = tree
+    sides = _split(home, guests, *split)
+    yield from _route(inner, *sides[0], 2 * name)
+    yield from _route(outer, *sides[1], 2 * name + 1)
 
 
 class _Forest:
@@ -176,7 +196,7 @@ def _search(forest: _Forest, home: np.ndarray, guests: np.ndarray, reach: int) -
             continue
         split = _vantage(home, reach) if len(home) > LEAF_SIZE else None
         if split:
-            sides = _split(home, guests, *split, reach)
+            sides = _split(home, guests, *split)
             if sum(len(a) * (len(a) + len(b)) for a, b in sides) < 0.9 * len(home) * (
                     len(home) + len(guests)):
                 todo += sides
@@ -194,17 +214,21 @@ def links(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     total = prints.count()
     sample = prints.orderBy(F.xxhash64("fingerprint")).limit(TREE_SAMPLE).toPandas()
     depth = int(np.ceil(np.log2(max(1, min(total / SHARD_SIZE, TREE_SAMPLE / 16)))))
-    tree = _fit_tree(sample["fingerprint"].to_numpy(np.int64).view(np.uint64), depth, max_bits)
+    points = sample["fingerprint"].to_numpy(np.int64).view(np.uint64)
+    # One shard holds every pair already; it needs no second tree.
+    trees = [_fit_tree(points, depth, max_bits, part) for part in _parts(max_bits)] if depth else [None]
 
     def route(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             own = frame["fingerprint"].to_numpy(np.int64).view(np.uint64)
             empty = own[:0]
             for one in (own[i:i + 8192] for i in range(0, len(own), 8192)):
-                for shard, home, guests in _route(tree, one, empty, max_bits):
-                    yield pd.DataFrame({"shard": shard, "home": np.arange(len(home) + len(guests))
-                                        < len(home), "fingerprint":
-                                        np.concatenate([home, guests]).view(np.int64)})
+                for number, tree in enumerate(trees):
+                    for shard, home, guests in _route(tree, one, empty):
+                        yield pd.DataFrame({"shard": shard * len(trees) + number,
+                                            "home": np.arange(len(home) + len(guests)) < len(home),
+                                            "fingerprint":
+                                            np.concatenate([home, guests]).view(np.int64)})
 
     def search(frame: pd.DataFrame) -> pd.DataFrame:
         points, home = frame["fingerprint"].to_numpy(np.int64).view(np.uint64), frame["home"]
@@ -214,7 +238,7 @@ def links(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
         return pd.DataFrame({"a": a.view(np.int64), "b": b.view(np.int64)})
 
     routed = prints.mapInPandas(route, "shard long, home boolean, fingerprint long")
-    routed = routed.repartition(1 << depth, "shard")  # small rows, long work: one task a shard
+    routed = routed.repartition(len(trees) << depth, "shard")  # small rows, long work: one task a shard
     return routed.groupBy("shard").applyInPandas(search, "a long, b long")
 
 
