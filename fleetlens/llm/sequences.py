@@ -2,8 +2,9 @@
 
 A file holds record batches with three columns: `ids`, a fixed-size list of token ids; `mask`, a
 fixed-size list that is false on padding; and `documents`, the parts of documents in the sequence
-as (doc_id, at, length).  Sequences are full except the last of a file, and nothing is compressed,
-so any sequence of a memory-mapped file can be read in place.
+as (doc_id, at, length, last), where `last` marks the part that ends its document.  Sequences are
+full except the last of a file, and nothing is compressed, so any sequence of a memory-mapped file
+can be read in place.
 """
 
 from __future__ import annotations
@@ -28,7 +29,8 @@ LENGTH = 2048
 BATCH_SEQUENCES = 128
 END_ID = 1
 FILE_SCHEMA = "part int, file string, tokens long, sequences long"
-PART = pa.struct([("doc_id", pa.int64()), ("at", pa.int32()), ("length", pa.int32())])
+PART = pa.struct([("doc_id", pa.int64()), ("at", pa.int32()), ("length", pa.int32()),
+                  ("last", pa.bool_())])
 
 
 def _store(uri: str) -> tuple[fs.FileSystem, str]:
@@ -55,7 +57,8 @@ class SequenceWriter:
             at = self.used % self.length
             take = min(len(ids), self.length - at)
             self.ids[self.used:self.used + take] = ids[:take]
-            self.parts[-1].append({"doc_id": doc_id, "at": at, "length": take})
+            self.parts[-1].append({"doc_id": doc_id, "at": at, "length": take,
+                                   "last": take == len(ids)})
             self.used, self.tokens, ids = self.used + take, self.tokens + take, ids[take:]
             if at + take == self.length:
                 self.parts.append([])
@@ -134,7 +137,8 @@ def sequence(reader: pa.RecordBatchFileReader, number: int) -> tuple[np.ndarray,
 def documents(file: str) -> Iterator[tuple[int | None, int, int]]:
     """(doc_id, tokens, CRC-32 of the ids as little-endian 32-bit integers) in file order.
 
-    A document ends with END_ID, which no text holds, and may run over many sequences.
+    A document may run over many sequences and ends with its part marked as the last; END_ID doesn't
+    tell, since texts can hold it too.
     """
     tokens = crc = 0
     reader = open_file(file)
@@ -147,7 +151,7 @@ def documents(file: str) -> Iterator[tuple[int | None, int, int]]:
                 at = row * length + part["at"]
                 own = ids[at:at + part["length"]]
                 tokens, crc = tokens + len(own), zlib.crc32(own, crc)
-                if own[-1] == END_ID:
+                if part["last"]:
                     yield part["doc_id"], tokens, crc
                     tokens = crc = 0
 
