@@ -2,8 +2,8 @@
 
 Pages of a host share a template.  One page per host and layout serves as the pattern; simple tree
 matching aligns every other page with it.  Blocks whose text stays the same across the aligned pages
-are template, and the slots that vary are content.  Parts that vary but are not the article either
-(menus, adverts, comments, forms) are known by their markup and left out before the alignment.
+are template, and the slots that vary are content.  Only parts that vary from page to page but are
+no content either (menus, adverts, comments, forms) are known by their markup and left out before.
 """
 
 from __future__ import annotations
@@ -28,22 +28,24 @@ UNREAD = frozenset("script style title textarea noscript template iframe object
                    "select button audio video head".split())
 RAW = frozenset("script style title textarea iframe".split())
 OUTSIDE = frozenset("nav aside footer menu dialog".split())
-# Words in class, id or role that mark a part of the page as something other than its article.
-MARKED = frozenset(
-    "ad ads advert adverts advertisement adsense banner sponsor sponsored promo promotion nav "
-    "navbar navigation menu breadcrumb breadcrumbs sidebar masthead footer comment comments reply "
-    "replies respond disqus cookie cookies consent gdpr notice notices popup modal overlay "
-    "newsletter subscribe signup login share sharing social related recommended widget pagination "
-    "pager toolbar search contentinfo complementary".split())
+# Class names and roles of parts that are never content, not even inside an article.
+INSERTED = frozenset(
+    "ad ads advert adverts advertisement adsbygoogle sponsored comments comment-list comments-area "
+    "comment-form comment-respond disqus login-form signup-form search-form newsletter-form "
+    "subscribe-form".split())
+# Those of parts around an article; within one, the same names belong to its own sections.
+AROUND = INSERTED | frozenset(
+    "nav navbar navigation menu breadcrumb breadcrumbs sidebar masthead footer site-footer pagination "
+    "pager toolbar widget related related-posts share sharing newsletter popup modal "
+    "contentinfo complementary".split())
 CLOSED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"},
              "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 SCOPES = frozenset("ul ol dl table article section div body html".split())
 MAX_DEPTH = 200
 TAG = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)"
                  r"((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>|<[/a-zA-Z!?][^<>]*\Z", re.S)
-NAMED = re.compile(r"(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.I)
+NAMED = re.compile(r"(?:^|[\s\"'])(?:class|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.I)
 HIDDEN = re.compile(r"(?:^|\s)hidden(?:[\s=]|$)|display\s*:\s*none|aria-hidden\s*=\s*.?true", re.I)
-WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 MIN_PAGES = 5
 CONSTANT_SHARE = 0.8
 
@@ -53,7 +55,7 @@ def _hash(text: str) -> int:
 
 
 class Page:
-    """The blocks of a page's article with the elements around them.
+    """The blocks of a page's content with the elements around them.
 
     `blocks` holds (element, text); `names`, `labels` and `parents` describe the elements.
     """
@@ -107,10 +109,10 @@ class Page:
         if name in INLINE and name != "span":
             self.links += name == "a"
             return
-        mark = 0
+        mark, inside = 0, any(self.names[x] == "article" for x in self.stack)
         if attributes:
-            words = {w.lower() for value in NAMED.findall(attributes) for w in WORDS.findall(value)}
-            mark = 1 if words & MARKED else 0
+            given = {w for v in NAMED.findall(attributes) for w in v.strip("\"'").lower().split()}
+            mark = 1 if given & (INSERTED if inside else AROUND) else 0
             if HIDDEN.search(attributes):
                 mark = 2
         if name in INLINE and not mark:
@@ -161,20 +163,16 @@ class Page:
                 return
 
     def _article(self) -> list[tuple[int, str]]:
-        """Blocks of the articles; without one those of the main part, else of the whole body less
-        its lists of links."""
-        outside, within = [False], [""]
+        """All blocks but those of parts left out, and of lists of links around the articles and the
+        main part."""
+        outside, within = [False], [False]
         for x in range(1, len(self.names)):
-            up, name = self.parents[x], self.names[x]
+            up = self.parents[x]
             outside.append(outside[up] or self.marked[x] > 1
                            or self.marked[x] == 1 and not self.holds[x])
-            within.append("article" if "article" in (name, within[up]) else
-                          "main" if "main" in (name, within[up]) else "")
-        kept = [block for block in self.found if not outside[block[0]]]
-        for scope in ("article", "main"):
-            if inner := [(x, text) for x, text, _ in kept if within[x] == scope]:
-                return inner
-        return [(x, text) for x, text, linked in kept if not linked]
+            within.append(within[up] or self.names[x] in ("article", "main"))
+        return [(x, text) for x, text, linked in self.found
+                if not outside[x] and (within[x] or not linked)]
 
     def layout(self) -> int:
         """Tells templates of one host apart: the kinds of elements that hold its blocks."""
@@ -304,7 +302,7 @@ def induce(pages: DataFrame) -> DataFrame:
 def extract(pages: DataFrame) -> DataFrame:
     """(page_id, url, text, n_chars) of every row of `pages` (page_id, url, html).
 
-    `text` is the article's blocks in page order, one per line, with character references decoded
+    `text` is the content's blocks in page order, one per line, with character references decoded
     and white space within a block made one space; n_chars counts its code points.  Null, empty and
     textless pages give an empty text; pages without a host form one host; repeated rows come back
     each time.  Broken markup is read as browsers do, as far as the end of the page.
