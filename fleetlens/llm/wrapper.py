@@ -54,6 +54,9 @@ def _hash(text: str) -> int:
     return xxhash.xxh64_intdigest(text.encode("utf-8", "surrogatepass")) - (1 << 63)
 
 
+HEADLINE = _hash("h1")
+
+
 class Page:
     """The blocks of a page's content with the elements around them.
 
@@ -247,6 +250,18 @@ def align(a: tuple, b: tuple) -> list[tuple[int, int]]:
     return pairs
 
 
+def same_article(one: tuple, pattern: tuple, pairs: list[tuple[int, int]]) -> bool:
+    """Whether two aligned trees show one article: most blocks are equal, and so is a headline, if
+    both have any.  Pages with a long template and different articles differ in their headlines."""
+    def headlines(tree: tuple) -> set[int]:
+        return {text for up, text in zip(tree[0], tree[2]) if text and tree[1][up] == HEADLINE}
+
+    equal = sum(one[2][x] != 0 and one[2][x] == pattern[2][y] for x, y in pairs)
+    ours, theirs = headlines(one), headlines(pattern)
+    return (2 * equal > sum(text != 0 for text in one[2])
+            and (not ours or not theirs or bool(ours & theirs)))
+
+
 TREE = "parents array<int>, labels array<long>, texts array<long>"
 
 
@@ -254,8 +269,9 @@ def induce(pages: DataFrame) -> DataFrame:
     """(host, constants) of `pages` (page_id, host, html): the template blocks of each host as
     (layout, text), by 64-bit hashes of the texts.
 
-    Every page counts.  A block is template when at least CONSTANT_SHARE of the pages aligned with
-    the pattern, and MIN_PAGES of them, show it unchanged; copies of the pattern don't count.
+    Every distinct text counts once, however many pages show it.  A block is template when at least
+    CONSTANT_SHARE of the texts aligned with the pattern, and MIN_PAGES of them, show it unchanged;
+    copies and near copies of the pattern don't count, since they share its article too.
     """
     def outline(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
@@ -274,14 +290,19 @@ def induce(pages: DataFrame) -> DataFrame:
                 pattern = tuple(x.tolist() for x in row.pattern_tree)
                 if one[2] == pattern[2]:
                     continue
+                pairs = align(one, pattern)
+                if same_article(one, pattern, pairs):
+                    continue
                 same[row.host, row.layout, 0] += 1
-                for text in {one[2][x] for x, y in align(one, pattern) if one[2][x] == pattern[2][y]}:
+                for text in {one[2][x] for x, y in pairs if one[2][x] == pattern[2][y]}:
                     same[row.host, row.layout, text] += text != 0
             yield pd.DataFrame([(*k, n) for k, n in same.items()],
                                columns=["host", "layout", "text", "pages"])
 
     trees = materialize(pages.select("host", "html").mapInPandas(
-        outline, f"host string, layout long, {TREE}"), "page_trees")
+        outline, f"host string, layout long, {TREE}").groupBy("host", "layout", "texts").agg(
+            F.min(F.struct("parents", "labels")).alias("shape"))
+        .select("host", "layout", "shape.parents", "shape.labels", "texts"), "page_trees")
     tree = F.struct("parents", "labels", "texts")
     patterns = materialize(trees.groupBy("host", "layout").agg(
         F.min_by(tree, F.xxhash64("texts")).alias("pattern")), "page_patterns")
