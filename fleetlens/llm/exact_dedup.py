@@ -27,12 +27,16 @@ def text_digest(text: Column) -> Column:
 class DigestIndex:
     """(digest, keep_id, delivery) of every text accepted so far, bucketed and sorted by digest.
 
-    `name` is a catalog table and `path` its folder; both appear with the first delivery.  Choose
-    `buckets` so that one bucket of the grown index fits a task.
+    The files at `path` are the index.  A session that doesn't know the catalog table `name` yet
+    registers it over them, so an index outlives sessions whose catalog doesn't.  Choose `buckets` so
+    that one bucket of the grown index fits a task, and keep the number for the life of the index.
     """
 
     def __init__(self, spark: SparkSession, name: str, path: str, buckets: int = 64):
         self.spark, self.name, self.path, self.buckets = spark, name, path, buckets
+        spark.sql(f"CREATE TABLE IF NOT EXISTS {name} (digest STRING, keep_id BIGINT, delivery STRING) "
+                  f"USING parquet CLUSTERED BY (digest) SORTED BY (digest) INTO {int(buckets)} BUCKETS "
+                  "LOCATION {path}", path=path)
 
     @classmethod
     def fresh(cls, spark: SparkSession) -> DigestIndex:
@@ -40,9 +44,7 @@ class DigestIndex:
         return cls(spark, f"digest_index_{uuid.uuid4().hex}", run_folder(spark, "digest_index"))
 
     def read(self) -> DataFrame:
-        if self.spark.catalog.tableExists(self.name):
-            return self.spark.table(self.name)
-        return self.spark.createDataFrame([], "digest string, keep_id long, delivery string")
+        return self.spark.table(self.name)
 
     def before(self, delivery: str) -> DataFrame:
         """What deliveries other than `delivery` added."""
@@ -52,8 +54,8 @@ class DigestIndex:
         """Append the (digest, keep_id) rows no other delivery has, once per delivery."""
         if self.read().where(F.col("delivery") == delivery).isEmpty():
             (firsts.join(self.before(delivery), "digest", "left_anti")
-             .select("digest", "keep_id", F.lit(delivery).alias("delivery"))
-             .write.format("parquet").mode("append").option("path", self.path)
+             .select("digest", F.col("keep_id").cast("long"), F.lit(delivery).alias("delivery"))
+             .write.format("parquet").mode("append")
              .bucketBy(self.buckets, "digest").sortBy("digest").saveAsTable(self.name))
 
 

@@ -102,7 +102,7 @@ def train(docs: DataFrame, labels: DataFrame, size: int = TRAINING_DOCUMENTS) ->
     chosen and ordered by the hash of their ID, so the same tables give the same model; only the
     chosen IDs, whose number `size` bounds, are sent to the scan of the texts.
     """
-    order = F.xxhash64("id").alias("order")
+    docs, order = docs.select("doc_id", "text"), F.xxhash64("id").alias("order")
     chosen = (labels.where("doc_id is not null and toxic is not null")
               .groupBy(F.col("doc_id").alias("id")).agg(F.max("toxic").alias("toxic"))
               .join(docs.select(F.col("doc_id").alias("id")).distinct(), "id", "left_semi")
@@ -119,7 +119,11 @@ def train(docs: DataFrame, labels: DataFrame, size: int = TRAINING_DOCUMENTS) ->
 
 
 def score(text: Column, model: pd.DataFrame) -> Column:
-    """Probability that a text is toxic, from the whole text; null and empty texts get the bias."""
+    """Probability that a text is toxic, from the whole text; null and empty texts get the bias.
+
+    A model that learnt from no label calls nothing toxic: its scores are 0."""
+    if model.empty:
+        return F.lit(0.0)
     slots, values = model["slot"].to_numpy(), model["weight"].to_numpy()
 
     @F.pandas_udf("double")
@@ -147,7 +151,7 @@ def classify(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """(doc_id, held_out, score, predicted) for every row of `docs` (doc_id, text).
 
     The model learns from labelled documents that are not held out.  Without any labels all scores
-    are 0.5; repeated rows are scored alike; an empty table gives an empty result.
+    are 0; repeated rows are scored alike; an empty table gives an empty result.
     """
     model = train(docs, labels.where(~held_out(F.col("doc_id"))))
     scored = docs.select("doc_id", F.coalesce(held_out(F.col("doc_id")), F.lit(False))
