@@ -1,7 +1,9 @@
 """Streaming jobs give the batch results, also when stopped and resumed midway."""
 
 import os
+import statistics
 import tempfile
+import time
 
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
@@ -15,6 +17,7 @@ from fleetlens.plans import jobs as qj
 from fleetlens.sources.tables import read_table
 from fleetlens.streaming import detection as sd
 from fleetlens.streaming import jobs as sj
+from fleetlens.streaming.common import read_stored, run_until_done
 from tests import models as M
 from tests.conftest import rows_of
 
@@ -95,16 +98,22 @@ def test_topic_ingest(spark, small_dir):
     assert got == want
 
 
-def run_detector(spark, small_dir, **kw):
-    holder = {}
+def run_job(spark, small_dir, kind, **options):
+    jobs = []
 
-    def run(s, o, c):
-        det = holder.setdefault("d", sd.WindowDetector(o, **kw))
-        sd.run_detection(spark, s, det, c)
+    def run(source, out, checkpoint):
+        # A new object each time, as after a restart.
+        jobs.append(kind(out, **options))
+        sd.run_detection(spark, source, jobs[-1], checkpoint, max_files=1)
 
     two_phase(small_dir, "measurements", "arrival_ts", run)
-    holder["d"].flush(spark)
-    return holder["d"]
+    return jobs[-1]
+
+
+def run_detector(spark, small_dir, **options):
+    job = run_job(spark, small_dir, sd.WindowDetector, **options)
+    job.flush(spark)
+    return job
 
 
 def surviving(feed_rows, deduplicate=True):
@@ -130,29 +139,120 @@ def test_stream_anomalies_without_dedup(spark, small_dir, feed_rows):
 
 
 def test_incremental_window_stats(spark, small_dir, feed_rows):
-    det = run_detector(spark, small_dir, score=False)
-    out = det.out + "-stats"
-    sd.run_incremental_stats(spark, f"{det.out}/rows", out, out + "-ck")
-    got = {(r["customer_id"], r["device_id"], r["window_start_ms"]): r
-           for r in rows_of(sd.incremental_stats_result(spark, out))}
+    job = run_job(spark, small_dir, sd.RunningStats)
+    got = {(r["customer_id"], r["device_id"], r["window_start_ms"]): r for r in rows_of(job.result(spark))}
     groups = M.by_window(surviving(feed_rows))
     assert set(got) == set(groups)
     for k, rows in groups.items():
-        assert got[k]["n"] == len(rows)
+        readings = [r["reading"] for r in rows]
+        assert (got[k]["n"], got[k]["min_reading"], got[k]["max_reading"]) == (
+            len(rows), min(readings), max(readings))
+        assert got[k]["mean"] == pytest.approx(statistics.fmean(readings), abs=1e-9)
+        assert got[k]["stddev"] == pytest.approx(statistics.pstdev(readings), abs=1e-9)
         assert got[k]["has_anomaly"] == bool(M.alerts_of(rows))
+    stored = {name for _, _, files in os.walk(job.out) for name in files if name.endswith(".parquet")}
+    columns = {c for d, _, files in os.walk(f"{job.out}/state") for f in files if f in stored
+               for c in pq.read_schema(os.path.join(d, f)).names}
+    assert columns and "reading" not in columns  # no window row is kept
 
 
 def test_stream_stuck_sensors(spark, small_dir):
-    holder = {}
+    job = run_job(spark, small_dir, sd.StuckRunTracker)
+    got = sorted(tuple(r) for r in job.runs(spark).collect())
+    want = sorted(tuple(r) for r in qdet.detect_stuck_sensors(spark, small_dir).collect())
+    assert got == want
 
-    def run(s, o, c):
-        t = holder.setdefault("t", sd.StuckRunTracker(o))
-        sd.run_stuck_tracker(spark, s, t, c)
+
+def live_model(feed_rows, idle=15_000):
+    """(seq, closed_at_ms, closed_by) of every alert, one feed row after the other."""
+    ahead = M.max_before(feed_rows)
+    kept = {r["seq"] for r in M.dedup([r for r in feed_rows if M.valid(r)])[0]}
+    windows, closed, alerts, last = {}, set(), [], None
+
+    def close(key, at, by):
+        closed.add(key)
+        alerts.extend((r["seq"], at, by) for r, _ in M.alerts_of(windows.pop(key)))
+
+    for r in sorted({r["seq"]: r for r in feed_rows}.values(), key=lambda r: (r["arrival_ts"], r["seq"])):
+        if last is not None and r["arrival_ts"] - last >= idle:
+            for key in list(windows):
+                close(key, last + idle, "silence")
+        last = r["arrival_ts"]
+        for key in [k for k in windows if r["api_ingest_ts"] >= k[2] + 65_000]:
+            close(key, last, "watermark")
+        start = M.window_start(r["api_ingest_ts"])
+        key = (r["customer_id"], r["device_id"], start)
+        if r["seq"] in kept and M.label(ahead[r["seq"]], start) == "on_time" and key not in closed:
+            windows.setdefault(key, []).append(r)
+    for key in list(windows):
+        close(key, last + idle, "silence")
+    return sorted(alerts)
+
+
+@pytest.mark.parametrize("idle", [15_000, 400])
+def test_live_alerts_equal_one_row_at_a_time(spark, small_dir, feed_rows, idle):
+    jobs = []
+
+    def run(source, out, checkpoint):
+        jobs.append(sd.LiveAlerts(out, idle_ms=idle, clock=lambda: 0))
+        run_until_done(sd.start_live(spark, source, jobs[-1], checkpoint, every=None))
 
     two_phase(small_dir, "measurements", "arrival_ts", run)
-    got = sorted(tuple(r) for r in holder["t"].runs(spark).collect())
-    want = sorted(tuple(r) for r in qdet.detect_stuck_sensors(spark, small_dir).collect())
-    assert got == want
+    jobs[-1].flush(spark)
+    got = sorted((r["seq"], r["closed_at_ms"], r["closed_by"]) for r in rows_of(jobs[-1].alerts(spark)))
+    assert got == live_model(feed_rows, idle) and got
+
+
+def sensor_rows(first, count, device="d", start=0, every=10):
+    """Equal readings with a spike at the end; made up for the tests."""
+    return [(f"u{first + i}", "c", device, first + i, start + i * every, 20.0 if i < count - 1 else 90.0,
+             start + i * every, first + i) for i in range(count)]
+
+
+def test_silence_closes_windows_without_new_input(spark, tmp_path):
+    landing = str(tmp_path / "landing")
+    now = int(time.time() * 1000)
+    spark.createDataFrame(sensor_rows(0, 20, start=now - now % 60_000), sj.MEASUREMENTS).write.parquet(landing)
+    job = sd.LiveAlerts(str(tmp_path / "out"), idle_ms=1000)
+    query = sd.start_live(spark, landing, job, str(tmp_path / "checkpoint"), every="1 second")
+    try:
+        deadline = time.time() + 120
+        found = []
+        while not found and time.time() < deadline and query.isActive:
+            time.sleep(1)
+            stored = read_stored(spark, f"{job.out}/alerts")
+            found = [] if stored is None else rows_of(stored)
+    finally:
+        query.stop()
+    assert [(r["seq"], r["closed_by"]) for r in found] == [(19, "silence")]
+
+
+def test_state_files_stay_few_on_a_long_stream(spark, tmp_path):
+    schema, minute = sj.MEASUREMENTS, 60_000
+    job = sd.WindowDetector(str(tmp_path / "out"), ttl_ms=2 * minute)
+    sizes = []
+    for number in range(12):
+        rows = sensor_rows(number * 20, 20, start=number * minute)
+        job(spark.createDataFrame(rows, schema), number)
+        sizes.append(sum(len(dirs) for path, dirs, _ in os.walk(f"{job.out}/state")))
+    assert max(sizes[5:]) <= sizes[5] + 1
+    again = sd.WindowDetector(job.out, ttl_ms=2 * minute)  # a restart goes on from the same state
+    again(spark.createDataFrame(rows + sensor_rows(240, 20, start=12 * minute), schema), 12)
+    again.flush(spark)
+    assert sorted(r["seq"] for r in rows_of(again.alerts(spark))) == [20 * n + 19 for n in range(13)]
+
+
+def test_state_of_silent_devices_expires(spark, tmp_path):
+    landing, out, checkpoint = (str(tmp_path / part) for part in ("landing", "out", "checkpoint"))
+    devices = []
+    for number, device in enumerate(["early", "late", "late", "late"]):
+        rows = sensor_rows(number * 20, 20, device, start=(1 + number * 6) * 60_000)
+        spark.createDataFrame(rows, sj.MEASUREMENTS).write.mode("append").parquet(landing)
+        sj.run_stream_dedup(spark, landing, out, checkpoint)
+        state = spark.read.format("statestore").load(checkpoint)
+        devices.append(sorted(r["device_id"] for r in rows_of(state.select("key.device_id"))))
+    assert devices[:2] == [["early"], ["early", "late"]] and devices[-1] == ["late"]
+    assert sj.stream_dedup_result(spark, out).count() == 80
 
 
 @pytest.mark.parametrize("unused", [0])
