@@ -77,84 +77,92 @@ def classify_lateness(rows: DataFrame, size_ms: int = C.WINDOW_MS,
             .withColumn(LABEL, lateness_label(WS, size_ms, delay_ms, grace_ms)))
 
 
-def _combine(n0, mean0, m20, n1, mean1, m21):
-    """Merge two (count, mean, M2) summaries; either side may be empty (count 0)."""
-    n = n0 + n1
-    delta = mean1 - mean0
-    mean = F.when(n0 == 0, mean1).when(n1 == 0, mean0).otherwise(mean0 + delta * n1 / n)
-    m2 = F.when(n0 == 0, m21).when(n1 == 0, m20).otherwise(m20 + m21 + delta * delta * n0 * n1 / n)
-    return n, mean, m2
-
-
-def firing_rows(labelled: DataFrame, threshold: float = C.THRESHOLD_SIGMA) -> DataFrame:
-    """Non-dropped rows with their window's firing statistics, from one exchange on (device, window).
-
-    Each row gets `_idx` (0 for on-time rows, 1..L for accepted late rows in
-    arrival order).  Rows that trigger a firing (every late row, and the first
-    on-time row for the on-time firing) carry `firing`, `_cut` (rows with
-    `_idx <= _cut` are scored in it), `_rows`, `_mean` and `_sd`.  Every row
-    carries `_hi` / `_lo`, the narrowest band over its window's firings: a row
-    inside it cannot alert in any firing.
+SUMMARY = "struct<n:bigint,mean:double,squares:double,low:double,high:double>"
+
+
+def _summary(n: F.Column, mean: F.Column, squares: F.Column, low: F.Column, high: F.Column) -> F.Column:
+    return F.struct(n.alias("n"), mean.alias("mean"), squares.alias("squares"), low.alias("low"),
+                    high.alias("high")).cast(SUMMARY)
+
+
+def _summarise(over=None) -> F.Column:
+    """Count, mean, sum of squared deviations, minimum and maximum of the readings."""
+    parts = [F.count("reading"), F.avg("reading"), F.var_pop("reading"), F.min("reading"), F.max("reading")]
+    n, mean, variance, low, high = parts if over is None else [p.over(over) for p in parts]
+    return _summary(n, mean, variance * n, low, high)
+
+
+def _merge(a: F.Column, b: F.Column) -> F.Column:
+    """The summary of two disjoint sets of readings; null stands for an empty set."""
+    n, apart = a["n"] + b["n"], b["mean"] - a["mean"]
+    both = _summary(n, a["mean"] + apart * b["n"] / n,
+                    a["squares"] + b["squares"] + apart * apart * a["n"] * b["n"] / n,
+                    F.least(a["low"], b["low"]), F.greatest(a["high"], b["high"]))
+    return F.when(a.isNull(), b).when(b.isNull(), a).otherwise(both)
+
+
+def _deviation(summary: F.Column) -> F.Column:
+    # Equal readings deviate by nothing; merging rounded means would say otherwise.
+    return F.when(summary["low"] == summary["high"], 0.0).otherwise(
+        F.sqrt(F.greatest(summary["squares"] / summary["n"], F.lit(0.0))))
+
+
+def running_summaries(rows: DataFrame, keys: list[str], slice_ms: int = 1000) -> DataFrame:
+    """Add `position` (from 1) and `upto`, the summary of the readings so far, in arrival order per `keys`.
+
+    A prefix scan in segments: slices of arrival time are summarised, the few summaries of a group are
+    combined in order, and only the rows of one slice are ever walked through in one task.
     """
-    keys = DEVICE + [WS]
-    live = labelled.filter(F.col(LABEL) != F.lit(LATE_DROPPED))
-    on = F.col(LABEL) == F.lit(ON_TIME)
-    late = F.col(LABEL) == F.lit(LATE_ACCEPTED)
-    x = F.col("reading")
-    whole = Window.partitionBy(*keys)
-    run = Window.partitionBy(*keys).orderBy("arrival_ts", "seq").rowsBetween(Window.unboundedPreceding, 0)
-    d = (live
-         .withColumn("_n0", F.count_if(on).over(whole))
-         .withColumn("_mean0", F.avg(F.when(on, x)).over(whole))
-         .withColumn("_m20", F.var_pop(F.when(on, x)).over(whole) * F.col("_n0"))
-         .withColumn("_low0", F.min(F.when(on, x)).over(whole))
-         .withColumn("_high0", F.max(F.when(on, x)).over(whole))
-         .withColumn("_low1", F.min(F.when(late, x)).over(run))
-         .withColumn("_high1", F.max(F.when(late, x)).over(run))
-         .withColumn("_late_upto", F.count_if(late).over(run))
-         .withColumn("_on_upto", F.count_if(on).over(run))
-         .withColumn("_mean1", F.avg(F.when(late, x)).over(run))
-         .withColumn("_m21", F.var_pop(F.when(late, x)).over(run) * F.col("_late_upto")))
-    o = F.when(F.col("_n0") > 0, 1).otherwise(0)
-    n, mean, m2 = _combine(F.col("_n0"), F.coalesce("_mean0", F.lit(0.0)), F.coalesce("_m20", F.lit(0.0)),
-                           F.col("_late_upto"), F.coalesce("_mean1", F.lit(0.0)), F.coalesce("_m21", F.lit(0.0)))
-    # Equal readings deviate by nothing; merging two rounded means would say otherwise.
-    constant = F.least("_low0", "_low1") == F.greatest("_high0", "_high1")
-    first_on = on & (F.col("_on_upto") == 1)
-    d = (d.withColumn("_idx", F.when(late, F.col("_late_upto")).otherwise(F.lit(0)).cast("int"))
-          .withColumn("_fires", late | first_on)
-          .withColumn("firing", F.when(late, F.col("_late_upto") + o).when(first_on, F.lit(1)).cast("int"))
-          .withColumn("_cut", F.when(F.col("_fires"), F.col("_idx")))
-          .withColumn("_rows", F.when(late, n).when(first_on, F.col("_n0")).cast("long"))
-          .withColumn("_mean", F.when(late, mean).when(first_on, F.col("_mean0")))
-          .withColumn("_sd", F.when(late & constant, 0.0)
-                              .when(late, F.sqrt(F.greatest(m2 / n, F.lit(0.0))))
-                              .when(first_on & (F.col("_low0") == F.col("_high0")), 0.0)
-                              .when(first_on, F.sqrt(F.greatest(F.col("_m20") / F.col("_n0"), F.lit(0.0))))))
-    margin = threshold - 1e-6
-    scored_fire = F.col("_fires") & (F.col("_sd") > 0)
-    return (d.withColumn("_hi", F.min(F.when(scored_fire, F.col("_mean") + F.lit(margin) * F.col("_sd"))).over(whole))
-             .withColumn("_lo", F.max(F.when(scored_fire, F.col("_mean") - F.lit(margin) * F.col("_sd"))).over(whole))
-             .drop("_n0", "_mean0", "_m20", "_late_upto", "_on_upto", "_mean1", "_m21",
-                   "_low0", "_high0", "_low1", "_high1"))
+    keys = list(keys)
+    sliced = rows.withColumn("_slice", floor_to("arrival_ts", slice_ms))
+    inside = Window.partitionBy(*keys, "_slice").orderBy("arrival_ts", "seq").rowsBetween(
+        Window.unboundedPreceding, 0)
+    earlier = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    slices = (sliced.groupBy(*keys, "_slice").agg(_summarise().alias("_all"))
+              .withColumn("_earlier", F.aggregate(F.collect_list("_all").over(earlier),
+                                                  F.lit(None).cast(SUMMARY), _merge)).drop("_all"))
+    return (sliced.withColumn("_own", _summarise(inside)).join(slices, [*keys, "_slice"])
+            .withColumn("upto", _merge(F.col("_earlier"), F.col("_own")))
+            .withColumn("position", F.col("upto")["n"]).drop("_slice", "_own", "_earlier"))
 
 
 def firings(labelled: DataFrame, threshold: float = C.THRESHOLD_SIGMA,
             materialize=None) -> tuple[DataFrame, DataFrame]:
     """`(fires, candidates)`: one row per firing, and the rows that may alert in some firing.
 
-    Both come from the same firing rows; `materialize` (for example a checkpoint)
-    lets them share one computation of those rows.
+    The on-time firing scores the on-time rows, which a plain aggregation summarises; the n-th accepted
+    late row fires again over those and the first n late rows.  A firing scores the rows whose `_idx` (0
+    for on-time rows, else the late row's position) is at most its `_cut`.  Rows within the narrowest
+    band of their window's firings cannot alert and are no candidates.
+
+    Labelled rows are read several times; `materialize` (for example a checkpoint) computes them once.
     """
     keys = DEVICE + [WS]
-    d = firing_rows(labelled, threshold)
+    live = labelled.filter(F.col(LABEL) != F.lit(LATE_DROPPED))
+    if materialize is not None:
+        live = materialize(live)
+    on_rows = live.filter(F.col(LABEL) == F.lit(ON_TIME))
+    late_rows = running_summaries(live.filter(F.col(LABEL) == F.lit(LATE_ACCEPTED)), keys)
+    on = on_rows.groupBy(*keys).agg(_summarise().alias("_on"))
+
+    def fired(rows: DataFrame, summary: F.Column, number: F.Column, cut: F.Column, at: F.Column) -> DataFrame:
+        return rows.select(*keys, number.cast("int").alias("firing"), cut.cast("int").alias("_cut"),
+                           summary["n"].alias("rows"), summary["mean"].alias("mean"),
+                           _deviation(summary).alias("stddev"), at.cast("long").alias("_trigger_at"))
+
+    again = late_rows.select(*keys, "arrival_ts", "upto", "position").join(on, keys, "left")
+    fires = fired(on, F.col("_on"), F.lit(1), F.lit(0), F.lit(None)).unionByName(
+        fired(again, _merge(F.col("_on"), F.col("upto")), F.col("position") + F.col("_on").isNotNull().cast("int"),
+              F.col("position"), F.col("arrival_ts")))
     if materialize is not None:
-        d = materialize(d)
-    fires = d.filter(F.col("_fires")).select(
-        *keys, "firing", "_cut", F.col("_rows").alias("rows"), F.col("_mean").alias("mean"),
-        F.col("_sd").alias("stddev"), F.when(F.col(LABEL) == F.lit(LATE_ACCEPTED), F.col("arrival_ts"))
-        .alias("_trigger_at"))
-    candidates = d.filter((F.col("reading") > F.col("_hi")) | (F.col("reading") < F.col("_lo")))
+        fires = materialize(fires)
+    reach = F.lit(threshold - 1e-6) * F.col("stddev")
+    bands = fires.filter(F.col("stddev") > 0).groupBy(*keys).agg(
+        F.min(F.col("mean") + reach).alias("_hi"), F.max(F.col("mean") - reach).alias("_lo"))
+    numbered = on_rows.withColumn("_idx", F.lit(0)).unionByName(
+        late_rows.withColumn("_idx", F.col("position").cast("int")).drop("upto", "position"))
+    candidates = numbered.join(bands, keys).filter(
+        (F.col("reading") > F.col("_hi")) | (F.col("reading") < F.col("_lo"))).drop("_hi", "_lo")
     return fires, candidates
 
 

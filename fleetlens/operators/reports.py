@@ -13,11 +13,9 @@ def silent_devices(feed: DataFrame) -> DataFrame:
     """Per device: last ingest time, silence relative to the newest row, row count."""
     per_device = feed.groupBy(*DEVICE).agg(F.max("api_ingest_ts").alias("last_seen_ms"),
                                            F.count(F.lit(1)).alias("rows"))
-    newest = Window.partitionBy()
-    # The newest ingest time is the maximum over the per-device table (one row per device).
+    newest = feed.agg(F.max("api_ingest_ts")).scalar()
     return per_device.select(
-        *DEVICE, "last_seen_ms",
-        (F.max("last_seen_ms").over(newest) - F.col("last_seen_ms")).alias("silent_ms"), "rows")
+        *DEVICE, "last_seen_ms", (newest - F.col("last_seen_ms")).alias("silent_ms"), "rows")
 
 
 def lower_median(df: DataFrame, keys: list[str], value: str, out: str = "median",

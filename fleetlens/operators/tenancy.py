@@ -53,8 +53,7 @@ def tier_assignment(feed: DataFrame, catalog: DataFrame, heavy: float = 0.05,
                     medium: float = 0.01) -> DataFrame:
     """Tier per sending tenant from its share of all rows, against its catalog tier."""
     per = feed.groupBy("customer_id").agg(F.count(F.lit(1)).alias("rows"))
-    total = Window.partitionBy()
-    per = per.withColumn("share", F.col("rows") / F.sum("rows").over(total))
+    per = per.withColumn("share", F.col("rows") / feed.agg(F.count(F.lit(1))).scalar())
     prev = (latest_tiers(catalog).select("customer_id", F.col("catalog_tier")))
     out = (per.join(prev, "customer_id", "left")
               .withColumn("tier", tier_for_share(F.col("share"), heavy, medium))

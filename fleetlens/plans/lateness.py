@@ -119,12 +119,14 @@ def idempotent_alert_sink_job(spark: SparkSession, data_dir: str,
     """Alerts stored under stable IDs; writing the same alerts again adds no row.
 
     `store` names the table's folder; a rerun or replay with the same store skips every ID
-    already there.  Without it the run gets a folder of its own.
+    already there.  It is partitioned by the date of the window, and a run reads only the
+    dates of its own alerts.  Without `store` the run gets a folder of its own.
     """
     out = store or run_folder(spark, "idempotent_alert_sink_job")
     found = keep_first_firing(job_alerts(spark, data_dir))
-    sinks.append_new(found, out, ["alert_id"])
-    return spark.read.schema(found.schema).parquet(out)
+    dated = found.withColumn("window_date", utc_date(WS))
+    sinks.append_new(dated, out, ["window_date", "alert_id"], ["window_date"])
+    return spark.read.schema(dated.schema).parquet(out).select(*found.columns)
 
 
 def write_feed_store(feed_df: DataFrame, path: str) -> None:

@@ -5,6 +5,7 @@ All rows here are made up for the test; several are deliberately malformed.
 
 import math
 import random
+import statistics
 
 import pytest
 from hypothesis import given, settings
@@ -15,6 +16,7 @@ from fleetlens.functions.columns import utc_date
 from fleetlens import schema as S
 from fleetlens.functions.columns import alert_message, one_decimal
 from fleetlens.operators import dedup, intake, lateness, topics, windows
+from fleetlens.sources import sinks
 from tests import models as M
 from tests.conftest import rows_of
 
@@ -306,3 +308,30 @@ def test_utc_date_ignores_session_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
     assert day == "1970-01-01"
+
+
+def test_stored_ids_are_read_by_partition(spark, tmp_path):
+    path = str(tmp_path / "store")
+    rows = [("2025-03-10", "a", 1), ("2025-03-10", "b", 2), ("2025-03-11", "a", 3)]
+    key, schema = ["day", "id"], "day string, id string, value int"
+    assert sinks.append_new(spark.createDataFrame(rows + rows[:1], schema), path, key, ["day"]) == 3
+    # A damaged file on a date that the run doesn't touch goes unread.
+    for file in (tmp_path / "store" / "day=2025-03-11").glob("*.parquet"):
+        file.write_bytes(b"damaged")
+    later = [("2025-03-10", "b", 9), ("2025-03-10", "c", 4), ("2025-03-12", "a", 5)]
+    assert sinks.append_new(spark.createDataFrame(later, schema), path, key, ["day"]) == 2
+    assert sinks.append_new(spark.createDataFrame(later, schema), path, key, ["day"]) == 0
+
+
+def test_running_summaries_over_slices(spark):
+    readings = [20.0, 20.5, 19.0, 90.0, 20.1, 20.1, 3.3]
+    rows = [("k", 1000 + 400 * i, i, x) for i, x in enumerate(readings)] + [("one", 5, 9, 7.0)]
+    table = spark.createDataFrame(rows, "key string, arrival_ts long, seq long, reading double")
+    got = {r["seq"]: (r["position"], r["upto"]) for r in lateness.running_summaries(table, ["key"]).collect()}
+    for i in range(len(readings)):
+        position, upto = got[i]
+        so_far = readings[:i + 1]
+        assert (position, upto["n"], upto["low"], upto["high"]) == (i + 1, i + 1, min(so_far), max(so_far))
+        assert upto["mean"] == pytest.approx(statistics.fmean(so_far))
+        assert upto["squares"] == pytest.approx(statistics.pvariance(so_far) * len(so_far), abs=1e-9)
+    assert got[9][1]["squares"] == 0
