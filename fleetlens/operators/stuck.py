@@ -1,7 +1,7 @@
 """Stuck-sensor runs: maximal sequences of identical consecutive readings per device.
 
-A device's timeline is cut into chunks of ingest time so no task holds a whole
-device.  Runs are numbered inside each chunk with a lag/running-sum window and
+A device's timeline is cut into minutes of ingest time, so that even one busy
+device spreads over all tasks.  Runs are numbered inside each chunk with a lag/running-sum window and
 summarised as pieces (one per chunk-local run).  A small per-chunk summary
 (first and last reading, local run count) is stitched in order per device to
 turn local run numbers into global ones, and pieces of one run are merged with
@@ -19,7 +19,7 @@ from fleetlens.schema import DEVICE
 
 ORDER = ["api_ingest_ts", "seq"]
 CHUNK = "_chunk"
-CHUNK_MS = 3_600_000
+CHUNK_MS = 60_000
 
 
 def local_runs(rows: DataFrame, chunk_ms: int = CHUNK_MS) -> DataFrame:

@@ -1,22 +1,25 @@
 """Typed readers for the engine's tables, batch or streaming.
 
-Every reader passes an explicit schema.  For batch parquet reads the footers of
-all files are checked first, so a file whose columns or types differ from the
-declared schema fails loudly instead of being silently coerced.
+Every reader passes an explicit schema.  The footers of parquet files are checked
+first, so a file whose columns or types differ from the declared schema fails by
+name instead of being silently coerced or read as null.
 """
 
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
+from urllib.parse import unquote
 
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fleetlens import schema as S
 
+FOOTER_READERS = 32
+_CHECKED: set[tuple[str, str]] = set()
+
 
 class SchemaMismatch(ValueError):
     """A source file does not carry the schema the engine declares for it."""
@@ -27,24 +30,27 @@ def table_path(base_dir: str, name: str) -> str:
     return os.path.join(base_dir, f"{name}.parquet")
 
 
-def _check_schema(spark: SparkSession, path: str, fmt: str, expected: T.StructType) -> None:
-    if fmt != "parquet":
-        return
-    try:
-        found = spark.read.option("mergeSchema", "true").parquet(path).schema
-    except (PySparkException, Py4JJavaError) as conflict:
-        if "MERGE_SCHEMA" not in str(conflict):
-            raise
-        raise SchemaMismatch(f"{path}: files disagree about a column's type") from conflict
-    want = {f.name: f.dataType for f in expected.fields}
+def _problems(found: T.StructType, file: str, expected: T.StructType) -> list[str]:
     got = {f.name: f.dataType for f in found.fields}
-    missing = [n for n in want if n not in got]
-    wrong = [n for n in want if n in got and got[n] != want[n]]
-    if missing or wrong:
-        raise SchemaMismatch(
-            f"{path}: missing columns {missing}, mismatched types "
-            f"{[(n, got[n].simpleString(), want[n].simpleString()) for n in wrong]}"
-        )
+    in_path = {part.partition("=")[0] for part in file.split("/") if "=" in part}
+    return [f"{f.name} is {got[f.name].simpleString() if f.name in got else 'missing'}, not "
+            f"{f.dataType.simpleString()}"
+            for f in expected.fields if f.name not in in_path and got.get(f.name) != f.dataType]
+
+
+def _check_schema(spark: SparkSession, path: str, expected: T.StructType) -> None:
+    """Refuse `path` if any file lacks a column or has one of another type, naming the file.
+
+    Only footers are read, several files at a time.  A folder's files are never rewritten, so this
+    process checks each of them once, however often the folder is read while it grows.
+    """
+    files = [unquote(f) for f in spark.read.schema(expected).parquet(path).inputFiles()]
+    new = [f for f in files if len(files) == 1 or (f, expected.json()) not in _CHECKED]
+    with ThreadPoolExecutor(FOOTER_READERS) as readers:
+        for file, found in zip(new, readers.map(lambda f: spark.read.parquet(f).schema, new)):
+            if problems := _problems(found, file, expected):
+                raise SchemaMismatch(f"{file}: {'; '.join(problems)}")
+            _CHECKED.add((file, expected.json()))
 
 
 def read_table(spark: SparkSession, base_dir: str, name: str, *, streaming: bool = False,
@@ -58,7 +64,11 @@ def read_table(spark: SparkSession, base_dir: str, name: str, *, streaming: bool
 
 def read_path(spark: SparkSession, path: str, schema: T.StructType, *, streaming: bool = False,
               fmt: str = "parquet", max_files_per_trigger: int | None = None) -> DataFrame:
-    """Read `path` as a batch or streaming DataFrame with an explicit schema."""
+    """Read `path` as a batch or streaming DataFrame with an explicit schema.
+
+    A stream checks the files that have landed when it starts."""
+    if fmt == "parquet":
+        _check_schema(spark, path, schema)
     if streaming:
         reader = spark.readStream.schema(schema).format(fmt)
         if max_files_per_trigger:
@@ -66,7 +76,6 @@ def read_path(spark: SparkSession, path: str, schema: T.StructType, *, streaming
         if fmt == "csv":
             reader = reader.option("header", "true")
         return reader.load(path)
-    _check_schema(spark, path, fmt, schema)
     reader = spark.read.schema(schema).format(fmt)
     if fmt == "csv":
         reader = reader.option("header", "true")

@@ -1,10 +1,12 @@
 """Report and tenancy queries against brute-force computations on the smallest sample."""
 
 import math
+import os
 from collections import defaultdict
 
 import pytest
 
+from fleetlens.operators import intake
 from fleetlens.plans import dedup as qd
 from fleetlens.plans import detection as qdet
 from fleetlens.plans import feed as qf
@@ -12,7 +14,8 @@ from fleetlens.plans import intake as qi
 from fleetlens.plans import jobs as qj
 from fleetlens.plans import lateness as ql
 from fleetlens.plans import tenancy as qt
-from fleetlens.sources.tables import read_table
+from fleetlens.schema import MEASUREMENTS
+from fleetlens.sources.tables import SchemaMismatch, read_table, scan_measurements
 from tests import models as M
 from tests.conftest import rows_of
 
@@ -171,12 +174,6 @@ def test_silent_devices_and_keys(spark, small_dir, feed_rows):
     assert all(r["device_key"] == r["device_id"] + "@" + r["customer_id"] for r in keys)
 
 
-def test_health_alerts_follow_rules(spark, small_dir):
-    for r in rows_of(qi.health_alert_job(spark, small_dir)):
-        assert r["requests"] >= 10 and r["rate"] >= 0.2 and r["rate"] >= 2 * r["baseline"]
-        assert r["severity"] in ("warn", "page")
-
-
 def test_load_forecast_matches_formula(spark, small_dir, feed_rows):
     load = defaultdict(int)
     for r in feed_rows:
@@ -209,17 +206,75 @@ def test_tier_rebalance_covers_load(spark, small_dir):
         assert [r["tier_index"] for r in ordered] == sorted(r["tier_index"] for r in ordered)
 
 
-def test_latency_percentiles_within_bounds(spark, small_dir):
-    lat = sorted(r["latency_ms"] for r in rows_of(ql.firing_latencies(spark, small_dir).select("latency_ms")))
+def latency_model(feed_rows):
+    """(window start, latency) of every alert line."""
+    ahead = M.max_before(feed_rows)
+    kept, _ = M.dedup([r for r in feed_rows if M.valid(r)])
+    arrivals = sorted(feed_rows, key=M.arrival_key)
+    for key, _, rows, alerts in M.firings(kept, ahead):
+        late = [r["arrival_ts"] for r in rows if M.label(ahead[r["seq"]], key[2]) == "late_accepted"]
+        emitted = max(late) if late else next(
+            (r["arrival_ts"] for r in arrivals if r["api_ingest_ts"] >= key[2] + 65_000), arrivals[-1]["arrival_ts"])
+        yield from ((key[2], emitted - r["api_ingest_ts"]) for r, _ in alerts)
+
+
+def test_throughput_latency_and_percentiles(spark, small_dir, feed_rows):
+    found = defaultdict(list)
+    for minute, latency in latency_model(feed_rows):
+        found[minute].append(latency)
+    assert found
+    got = {r["minute_start_ms"]: r for r in rows_of(ql.throughput_latency(spark, small_dir))}
+    for minute, r in got.items():
+        lat = found.pop(minute, [])
+        assert (r["alerts"], r["min_latency_ms"], r["max_latency_ms"]) == (
+            len(lat), min(lat, default=None), max(lat, default=None))
+        assert r["mean_latency_ms"] == (pytest.approx(sum(lat) / len(lat)) if lat else None)
+    assert not found
+    lat = sorted(latency for _, latency in latency_model(feed_rows))
     got = rows_of(ql.approx_latency_percentiles(spark, small_dir))[0]
-    n = len(lat)
-    assert got["alerts"] == n
+    assert got["alerts"] == len(lat)
     for p, col in ((0.5, "p50_ms"), (0.95, "p95_ms"), (0.99, "p99_ms")):
-        if n == 0:
-            continue
-        exact = math.ceil(p * n)
         positions = [i + 1 for i, v in enumerate(lat) if v == got[col]]
-        assert positions and min(abs(q - exact) for q in positions) <= max(1, 0.01 * n)
+        assert positions and min(abs(q - math.ceil(p * len(lat))) for q in positions) <= max(1, 0.01 * len(lat))
+
+
+def test_health_alerts_on_a_jump(spark):
+    # Invented calls: ten an hour, with this many rejected.
+    rejected = {"old": [1, 1, 2, 5, 1], "new": [1, 1, 1, 9, 0], "short": [1, 9], "steady": [5, 5, 5, 5], "mild": [1, 1, 1, 1]}
+    rows = [(tenant, 400 if i < bad else 202, hour * HOUR + i)
+            for tenant, hours in rejected.items() for hour, bad in enumerate(hours) for i in range(10)]
+    calls = spark.createDataFrame(rows, "customer_id string, status int, received_at_ms long")
+    catalog = spark.createDataFrame([("old", "light", -40 * 24 * HOUR, 0), ("new", "light", 0, 0)],
+                                    "customer_id string, tier string, onboarded_at_ms long, updated_at_ms long")
+    got = {(r["customer_id"], r["hour_start_ms"] // HOUR): (r["rate"], round(r["baseline"], 6), r["severity"])
+           for r in rows_of(qi.health_alerts(calls, catalog))}
+    assert got == {("old", 3): (0.5, 0.133333, "page"), ("new", 3): (0.9, 0.1, "warn")}
+
+
+def test_filter_payload_size_counts_characters(spark):
+    bodies = ["x" * n for n in (0, 9, 10, 11, 99, 100, 101, 5000)] + ["é" * 10, "é" * 100, "é" * 101]
+    calls = spark.createDataFrame(list(enumerate(bodies)), "request_id long, body string")
+    assert sorted(r["request_id"] for r in rows_of(intake.filter_payload_size(calls))) == [2, 3, 4, 5, 8, 9]
+
+
+@pytest.mark.parametrize("streaming", [False, True])
+def test_a_file_without_a_column_fails_by_name(spark, tmp_path, feed_rows, streaming):
+    folder = str(tmp_path / "a feed.parquet")
+    rows = spark.createDataFrame(feed_rows[:20], MEASUREMENTS)
+    rows.coalesce(1).write.parquet(folder)
+
+    def scan():
+        return scan_measurements(spark, folder, streaming=streaming)
+
+    assert scan().columns[-1] == "event_time"
+    for odd, named in ((rows.drop("reading"), "reading is missing"),
+                       (rows.withColumn("ts", rows["ts"].cast("string")), "ts is string")):
+        before = set(os.listdir(folder))
+        odd.coalesce(1).write.mode("append").parquet(folder)
+        added = next(f for f in set(os.listdir(folder)) - before if f.endswith(".parquet") and f[0] != ".")
+        with pytest.raises(SchemaMismatch, match=f"{added}: {named}"):
+            scan()
+        os.remove(os.path.join(folder, added))
 
 
 def test_approx_distinct_devices(spark, small_dir, feed_rows):
