@@ -10,9 +10,11 @@ from __future__ import annotations
 
 import html
 import re
+import sys
 from collections import defaultdict
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
@@ -43,7 +45,7 @@ CLOSED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr",
 SCOPES = frozenset("ul ol dl table article section div body html".split())
 MAX_DEPTH = 200
 TAG = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)"
-                 r"((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>|<[/a-zA-Z!?][^<>]*\Z", re.S)
+                 r"((?:=\s*(?:\"[^\"]*\"|'[^']*')?|[^>=])*+)>|<[/a-zA-Z!?][^<>]*\Z", re.S)
 NAMED = re.compile(r"(?:^|[\s\"'])(?:class|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.I)
 HIDDEN = re.compile(r"(?:^|\s)hidden(?:[\s=]|$)|display\s*:\s*none|aria-hidden\s*=\s*.?true", re.I)
 MIN_PAGES = 5
@@ -206,47 +208,85 @@ class Page:
         return parents, labels, texts
 
 
-def align(a: tuple, b: tuple) -> list[tuple[int, int]]:
-    """Simple tree matching: the pairs of nodes in the largest order-preserving match of two trees
-    that maps children to children.  Among equal matches, equal texts are preferred."""
-    def children(parents) -> list[list[int]]:
-        below: list[list[int]] = [[] for _ in parents]
+class _Outline:
+    """A tree prepared for matching.
+
+    Most elements of a page hold nothing but one text.  Such a chain is told by `chain`, a hash of its
+    labels (0 for all other nodes), its `length` and the text at its `end`, so that two lists of
+    paragraphs are compared without walking through each pair.
+    """
+
+    def __init__(self, parents: list[int], labels: list[int], texts: list[int]):
+        self.labels, self.end = np.array(labels), np.array(texts)
+        self.chain, self.length = self.labels.copy(), np.ones(len(parents))
+        self.below: list[list[int]] = [[] for _ in parents]
         for x in range(1, len(parents)):
-            below[parents[x]].append(x)
-        return below
+            self.below[parents[x]].append(x)
+        for x in reversed(range(len(parents))):  # children come after their parent
+            if len(self.below[x]) == 1 and self.chain[self.below[x][0]]:
+                only = self.below[x][0]
+                self.chain[x] = hash((labels[x], int(self.chain[only])))
+                self.length[x], self.end[x] = self.length[only] + 1, self.end[only]
+            elif self.below[x]:
+                self.chain[x] = 0
+
 
-    below_a, below_b, known = children(a[0]), children(b[0]), {}
+def align(a: tuple, b: tuple) -> list[tuple[int, int]]:
+    """Simple tree matching: the pairs of nodes in the largest order-preserving match of two trees
+    that maps children to children.  Among equal matches, equal texts are preferred.
+
+    Two lists of children take one pass over the second for each child of the first, and two bits of
+    memory for each pair."""
+    one, two, known = _Outline(*a), _Outline(*b), {}
+    # Plain Python calls need no stack of their own; the depth is that of the page.
+    sys.setrecursionlimit(max(sys.getrecursionlimit(), 2 * min(len(a[0]), len(b[0])) + 1000))
+
+    def weights(x: int, others: np.ndarray) -> np.ndarray:
+        """The sizes of the matches of node `x` with each of `others`."""
+        found = np.zeros(len(others))
+        alike = two.labels[others] == one.labels[x]
+        if one.chain[x]:
+            same = two.chain[others] == one.chain[x]
+            found[same] = 1.5 * one.length[x] - 0.5 * (two.end[others[same]] != one.end[x])
+            alike &= ~same
+        for at in np.flatnonzero(alike).tolist():
+            found[at] = match(x, int(others[at]))
+        return found
 
     def match(x: int, y: int) -> float:
-        if a[1][x] != b[1][y]:
-            return 0.0
-        own = 1.5 if a[2][x] == b[2][y] else 1.0
-        if not below_a[x] or not below_b[y]:
-            return own
-        rows = [[0.0] * (len(below_b[y]) + 1)]
-        for child in below_a[x]:
-            last, row = rows[-1], [0.0]
-            for j, other in enumerate(below_b[y]):
-                row.append(max(last[j + 1], row[j], last[j] + match(child, other)))
-            rows.append(row)
-        known[x, y] = rows
-        return own + rows[-1][-1]
-
-    match(0, 0)
-    pairs, todo = [], [(0, 0)]
+        """The size of the match of two nodes with equal labels; an element has no text of its own."""
+        if not one.below[x] or not two.below[y]:
+            return 1.5 if a[2][x] == b[2][y] else 1.0
+        others = np.array(two.below[y])
+        last, up, left = np.zeros(len(others) + 1), [], []
+        for child in one.below[x]:
+            row = np.zeros(len(others) + 1)
+            np.maximum.accumulate(np.maximum(last[1:], last[:-1] + weights(child, others)), out=row[1:])
+            up.append(np.packbits(row == last))
+            left.append(np.packbits(row[1:] == row[:-1]))
+            last = row
+        known[x, y] = up, left
+        return 1.5 + float(last[-1])
+
+    def bit(row: np.ndarray, at: int) -> int:
+        return row[at >> 3] >> (7 - (at & 7)) & 1
+
+    pairs, todo = [], [(0, 0)] if a[1][0] == b[1][0] else []
     while todo:
         x, y = todo.pop()
         pairs.append((x, y))
-        rows = known.get((x, y))
-        i, j = (len(below_a[x]), len(below_b[y])) if rows else (0, 0)
+        if (x, y) not in known and one.below[x] and two.below[y]:
+            match(x, y)
+        up, left = known.pop((x, y), ((), ()))
+        i, j = (len(one.below[x]), len(two.below[y])) if up else (0, 0)
         while i and j:
-            if rows[i][j] == rows[i - 1][j]:
+            if bit(up[i - 1], j):
                 i -= 1
-            elif rows[i][j] == rows[i][j - 1]:
+            elif bit(left[i - 1], j - 1):
                 j -= 1
             else:
                 i, j = i - 1, j - 1
-                todo.append((below_a[x][i], below_b[y][j]))
+                todo.append((one.below[x][i], two.below[y][j]))
     return pairs
 
 
