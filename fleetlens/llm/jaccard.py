@@ -164,11 +164,10 @@ def _compare(ids: np.ndarray, sets: list[np.ndarray], percent: int) -> tuple[np.
     sizes = np.array(list(map(len, sets)))
     owner = np.repeat(np.arange(len(sets)), sizes)
     _, word, held = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
-    words = np.split(word, np.cumsum(sizes)[:-1])
-    holders = np.split(owner[np.argsort(word, kind="stable")], np.cumsum(held)[:-1])
     lead = int(np.argmax(np.bincount(owner, held[word]) / sizes))  # its wording is the most common
+    ends = np.cumsum(sizes)
     in_lead = np.zeros(len(held), bool)
-    in_lead[words[lead]] = True
+    in_lead[word[ends[lead] - sizes[lead]:ends[lead]]] = True
     lead_answers = np.bincount(owner, in_lead[word], len(sets)).astype(np.int64)
 
     def similar(answers: np.ndarray, to: int) -> np.ndarray:
@@ -176,14 +175,21 @@ def _compare(ids: np.ndarray, sets: list[np.ndarray], percent: int) -> tuple[np.
 
     group = np.arange(len(sets))
     group[similar(lead_answers, lead)] = lead
-    for one in np.flatnonzero(group != lead).tolist():
-        own = words[one]
-        gained = own[~in_lead[own]]
-        lost = np.setdiff1d(words[lead], own, assume_unique=True)
-        answers = lead_answers.copy()
-        for changed, by in ((gained, 1), (lost, -1)):
-            if len(changed):
-                np.add.at(answers, np.concatenate([holders[w] for w in changed]), by)
+    others = np.flatnonzero(group != lead).tolist() if len(sets) > 2 else []
+    if others:
+        holders, starts = owner[np.argsort(word, kind="stable")], np.cumsum(held) - held
+
+    def holding(words: np.ndarray) -> np.ndarray:
+        """How many of `words` each set holds."""
+        counts = held[words]
+        at = np.repeat(starts[words] - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
+        return np.bincount(holders[at], minlength=len(sets))
+
+    for one in others:
+        own = np.zeros(len(held), bool)
+        own[word[ends[one] - sizes[one]:ends[one]]] = True
+        answers = (lead_answers + holding(np.flatnonzero(own & ~in_lead))
+                   - holding(np.flatnonzero(in_lead & ~own)))
         joined = np.unique(group[similar(answers, one)])
         group[np.isin(group, joined)] = joined[0]
     apart = ids != ids[group]
