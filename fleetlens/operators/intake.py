@@ -119,13 +119,16 @@ def rejected(classified: DataFrame) -> DataFrame:
                               "status", "reason"))
 
 
+def payload_fits(lo: int = 10, hi: int = 100) -> Column:
+    """Whether the body's length in code points is within [lo, hi]; false without a body."""
+    return F.coalesce(F.length("body").between(lo, hi), F.lit(False))
+
+
 def filter_payload_size(requests: DataFrame, lo: int = 10, hi: int = 100) -> DataFrame:
     """Calls whose body length in code points is within [lo, hi]."""
-    return requests.filter(F.length("body").between(lo, hi))
+    return requests.filter(payload_fits(lo, hi))
 
 
 def payload_size_rejects(requests: DataFrame, lo: int = 10, hi: int = 100) -> DataFrame:
     """Calls the size filter drops, with the reason."""
-    n = F.length("body")
-    return (requests.filter(F.coalesce(~n.between(lo, hi), F.lit(True)))
-                    .withColumn("reason", F.lit(C.REASON_PAYLOAD_SIZE)))
+    return requests.filter(~payload_fits(lo, hi)).withColumn("reason", F.lit(C.REASON_PAYLOAD_SIZE))

@@ -200,28 +200,3 @@ def load_forecast(load: DataFrame, recent: int = 3, period_ms: int = C.HOUR_MS,
                 .withColumn("actual_next_rows", F.lead("rows").over(w))
                 .withColumn("abs_error", F.abs(F.col("forecast_next_rows") - F.col("actual_next_rows"))))
     return out.select("customer_id", "hour_start_ms", "rows", "forecast_next_rows", "actual_next_rows", "abs_error")
-
-
-def rebalance(load: DataFrame, capacity_rows: int = 1000) -> DataFrame:
-    """Tier layout per period that follows overall throughput.
-
-    Each period gets `tiers = max(ceil(total / capacity_rows), 1)` tiers; tenants, heaviest first, fill the tiers in order so each tier carries
-    about `total / tiers` rows (tier 1 holds the heaviest tenants).  `moved` marks
-    a tenant whose tier index differs from its previous active period, and
-    `tiers_changed` a period whose tier count differs from the previous period.
-    """
-    per_hour = Window.partitionBy("hour_start_ms")
-    by_load = per_hour.orderBy(F.col("rows").desc(), F.col("customer_id"))
-    d = (load.withColumn("_total", F.sum("rows").over(per_hour))
-             .withColumn("tiers", F.greatest(F.ceil(F.col("_total") / F.lit(capacity_rows)), F.lit(1)).cast("int"))
-             .withColumn("_before", F.coalesce(F.sum("rows").over(by_load.rowsBetween(Window.unboundedPreceding, -1)),
-                                               F.lit(0)))
-             .withColumn("tier_index", (F.floor(F.col("_before") * F.col("tiers") / F.col("_total")) + 1).cast("int")))
-    tenant = Window.partitionBy("customer_id").orderBy("hour_start_ms")
-    hours = (d.select("hour_start_ms", "tiers").distinct()
-              .withColumn("_prev_tiers", F.lag("tiers").over(Window.orderBy("hour_start_ms"))))
-    return (d.withColumn("_prev_index", F.lag("tier_index").over(tenant))
-             .withColumn("moved", F.coalesce(F.col("_prev_index") != F.col("tier_index"), F.lit(False)))
-             .join(hours.select("hour_start_ms", "_prev_tiers"), "hour_start_ms", "inner")
-             .withColumn("tiers_changed", F.coalesce(F.col("_prev_tiers") != F.col("tiers"), F.lit(False)))
-             .select("customer_id", "hour_start_ms", "rows", "tiers", "tier_index", "moved", "tiers_changed"))

@@ -1,4 +1,4 @@
-"""Jobs that chain whole stages: raw calls to alerts, and one detection run per tenant tier."""
+"""Jobs that chain whole stages: guarded intake, raw calls to alerts, and detection per tenant tier."""
 
 from __future__ import annotations
 
@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens import config as C
-from fleetlens.functions.columns import alert_message, over_threshold
-from fleetlens.operators import dedup, intake, tenancy, windows
+from fleetlens.functions.columns import alert_message, over_threshold, utc_date
+from fleetlens.operators import dedup, intake, tenancy, topics, windows
 from fleetlens.plans.common import feed, materialize, table
 from fleetlens.plans.intake import requests
 from fleetlens.plans.lateness import JOB_ALERT_COLUMNS, feed_alerts
@@ -55,3 +55,54 @@ def tiered_detection_job(spark: SparkSession, data_dir: str, folder: str | None
         sinks.append_table(alerts, f"{out}/alerts/tier={tier}")
         sinks.write_alert_lines(alerts, f"{out}/lines/{tier}")
     return spark.read.parquet(f"{out}/alerts").select("tier", *JOB_ALERT_COLUMNS)
+
+
+def stopped_by_tenant_controls(calls: DataFrame, block_list: DataFrame, limit: int = 50) -> DataFrame:
+    """request_id and `stop` of the calls that the circuit breaker, rate limit or block list stops.
+
+    Calls without a tenant pass.  A call that the breaker stops takes no place in its minute.
+    """
+    checked = tenancy.circuit_breaker(calls)
+    let_in = checked.filter(~F.col("blocked")).select(
+        "request_id", "customer_id", "device_id", "api_ingest_ts", F.col("api_ingest_ts").alias("arrival_ts"),
+        F.col("request_id").alias("seq"))
+    ranked = materialize(tenancy.rate_limit(let_in, limit))
+    admitted = ranked.filter("admitted")
+    blocked = admitted.join(tenancy.apply_block_list(admitted, block_list).select("request_id"),
+                            "request_id", "left_anti")
+    stops = [(checked.filter("blocked"), "circuit_open"), (ranked.filter(~F.col("admitted")), "rate_limited"),
+             (blocked, "device_blocked")]
+    first, *others = [rows.select("request_id", F.lit(stop).alias("stop")) for rows, stop in stops]
+    for rows in others:
+        first = first.unionByName(rows)
+    return first
+
+
+def guarded_intake_job(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """What stopped each intake call, or the tier topic that it was published to.
+
+    Calls pass the tenant's circuit breaker and rate limit, the block list, the size check and
+    validation, in this order.  Stopped calls, accepted records and topic messages are stored below
+    `folder` (by default a folder of this run); a rerun with the same folder writes nothing twice.
+    """
+    out = folder or run_folder(spark, "guarded_intake_job")
+    stamped = requests(spark, data_dir).withColumn("api_ingest_ts", F.col("received_at_ms"))
+    calls = materialize(intake.classify(stamped).withColumn("ingest_date", utc_date("api_ingest_ts")))
+    outcome = (F.when(F.col("stop").isNotNull(), F.col("stop")).when(~intake.payload_fits(), "bad_size")
+                .when(F.col("status") != C.STATUS_ACCEPTED, "rejected").otherwise("accepted"))
+    stops = stopped_by_tenant_controls(calls, table(spark, data_dir, "block_list"))
+    judged = calls.join(stops, "request_id", "left").withColumn("outcome", outcome)
+    judged = materialize(tenancy.with_tier(judged, table(spark, data_dir, "tier_catalog"))
+                         .withColumn("reason", F.when(F.col("outcome") == "rejected", F.col("reason")))
+                         .withColumn("topic", F.when(F.col("outcome") == "accepted", F.col("topic"))))
+    accepted = judged.filter(F.col("outcome") == "accepted")
+    dated = ["ingest_date", "request_id"]
+    stopped = judged.filter(F.col("outcome") != "accepted").select(
+        *dated, "api_ingest_ts", "customer_id", "device_id", "method", "body", "outcome", "reason")
+    records = intake.to_measurements(accepted).withColumn("ingest_date", utc_date("api_ingest_ts"))
+    ingested = F.get_json_object("value", "$.apiIngestTs").cast("long")
+    messages = topics.encode(records.join(accepted.select("request_id", "tier"), "request_id"))
+    for name, rows in [("stopped", stopped), ("measurements", records),
+                       ("messages", messages.withColumn("ingest_date", utc_date(ingested)))]:
+        sinks.append_new(rows, f"{out}/{name}", dated, ["ingest_date"])
+    return judged.select("request_id", "customer_id", "device_id", "outcome", "reason", "topic")

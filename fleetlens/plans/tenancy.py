@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from fleetlens import config as C
 from fleetlens.functions.columns import floor_to
-from fleetlens.operators import tenancy
+from fleetlens.operators import capacity, tenancy
 from fleetlens.operators.windows import WS
-from fleetlens.plans.common import alerts_of, feed, hour, kept_shared, table
+from fleetlens.plans.common import alerts_of, feed, hour, kept_shared, materialize, table
 from fleetlens.schema import DEVICE
 
 
@@ -93,6 +93,13 @@ def tenant_load_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return tenancy.load_forecast(tenancy.hourly_load(feed(spark, data_dir)))
 
 
-def tier_rebalance(spark: SparkSession, data_dir: str, capacity_rows: int = 1000) -> DataFrame:
-    """Tier count and tenant tier per hour, following overall throughput."""
-    return tenancy.rebalance(tenancy.hourly_load(feed(spark, data_dir)), capacity_rows)
+def tier_rebalance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tier of each tenant per hour, starting from the catalog and kept within the tiers' capacity."""
+    load = materialize(tenancy.hourly_load(feed(spark, data_dir)))
+    return capacity.rebalance(load, table(spark, data_dir, "tier_catalog"), table(spark, data_dir, "tier_capacity"))
+
+
+def tier_backlog_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly rows of each tier against its consumers' capacity, with what is left waiting."""
+    load = capacity.tier_load(tenancy.hourly_load(feed(spark, data_dir)), table(spark, data_dir, "tier_catalog"))
+    return capacity.backlog(materialize(load), table(spark, data_dir, "tier_capacity"))

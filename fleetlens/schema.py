@@ -47,6 +47,14 @@ TIER_CATALOG = T.StructType([
     T.StructField("updated_at_ms", T.LongType()),
 ])
 
+TIER_CAPACITY = T.StructType([
+    T.StructField("consumer_id", T.LongType()),
+    T.StructField("tier", T.StringType()),
+    T.StructField("rows_per_hour", T.LongType()),
+    T.StructField("started_at_ms", T.LongType()),
+    T.StructField("stopped_at_ms", T.LongType()),
+])
+
 DEVICE_REGISTRY = T.StructType([
     T.StructField("customer_id", T.StringType()),
     T.StructField("device_id", T.StringType()),
@@ -87,6 +95,7 @@ TABLES = {
     "requests": REQUESTS,
     "topic_records": TOPIC_RECORDS,
     "tier_catalog": TIER_CATALOG,
+    "tier_capacity": TIER_CAPACITY,
     "device_registry": DEVICE_REGISTRY,
     "firmware_updates": FIRMWARE_UPDATES,
     "device_profiles": DEVICE_PROFILES,

@@ -194,18 +194,6 @@ def test_load_forecast_matches_formula(spark, small_dir, feed_rows):
             assert got[(c, h)]["actual_next_rows"] == (line[i + 1] if i + 1 < len(line) else None)
 
 
-def test_tier_rebalance_covers_load(spark, small_dir):
-    rows = rows_of(qt.tier_rebalance(spark, small_dir))
-    per_hour = defaultdict(list)
-    for r in rows:
-        per_hour[r["hour_start_ms"]].append(r)
-    for hour_rows in per_hour.values():
-        tiers = hour_rows[0]["tiers"]
-        assert all(1 <= r["tier_index"] <= tiers for r in hour_rows)
-        ordered = sorted(hour_rows, key=lambda r: (-r["rows"], r["customer_id"]))
-        assert [r["tier_index"] for r in ordered] == sorted(r["tier_index"] for r in ordered)
-
-
 def latency_model(feed_rows):
     """(window start, latency) of every alert line."""
     ahead = M.max_before(feed_rows)
