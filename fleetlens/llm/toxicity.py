@@ -23,7 +23,7 @@ MIN_DOCUMENTS = 4  # training documents a slot must appear in
 CALIBRATION_SHARE = 8  # every eighth training document sets the intercept instead
 ALPHA, BETA, L1, L2 = 1.0, 1.0, 4.0, 0.1
 EDGES = b"!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"
-CACHE_WORDS = 300_000
+CACHE_WORDS = 50_000
 
 
 class _WordHashes(dict):
@@ -72,12 +72,13 @@ def fit(texts: list[str | None], labels: list[int]) -> pd.DataFrame:
         shrunk = np.sign(z[at]) * np.maximum(np.abs(z[at]) - np.where(at == SLOTS, 0, L1), 0)
         return -shrunk / ((BETA + np.sqrt(n[at])) / ALPHA + L2)
 
-    rows = [np.append(np.unique(features(t)), SLOTS).astype(np.int64) for t in texts]
+    rows = [np.append(np.unique(features(t)), SLOTS).astype(np.int32) for t in texts]
     seen = np.zeros(SLOTS + 1, np.int64)
     for at in rows:
         seen[at] += 1
     seen[SLOTS] = MIN_DOCUMENTS
-    rows = [at[seen[at] >= MIN_DOCUMENTS] for at in rows]
+    for i, at in enumerate(rows):
+        rows[i] = at[seen[at] >= MIN_DOCUMENTS]
     examples = list(zip(rows, labels))
     aside = examples[::CALIBRATION_SHARE]
     for _ in range(PASSES):
