@@ -71,7 +71,7 @@ def test_rebound_message_ids_use_the_general_fold(spark):
     rows = [dict(uuid="u1", ts=1, arrival_ts=0), dict(uuid="u1", ts=2, arrival_ts=1),
             dict(uuid="u3", ts=2, arrival_ts=2), dict(uuid="u4", ts=9, arrival_ts=3)]
     df = feed_df(spark, rows)
-    assert dedup.has_rebound_uuids(df)
+    assert dedup.profile(df)[0]
     model, _ = M.dedup([dict(r, customer_id="c0", device_id="d0", seq=i) for i, r in enumerate(rows)])
     assert kept_seqs(dedup.dedup_measurements(df)) == sorted(r["seq"] for r in model)
 
