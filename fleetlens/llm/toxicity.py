@@ -11,6 +11,8 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -60,9 +62,11 @@ def _border(sums: np.ndarray, labels: np.ndarray) -> float:
     return float(sums[at] + sums[at + 1]) / 2
 
 
-def fit(texts: list[str | None], labels: list[int]) -> pd.DataFrame:
+def fit(slots: list[np.ndarray], labels: list[int]) -> pd.DataFrame:
     """Nonzero weights (slot, weight) after PASSES over the texts in order; slot -1 is the bias.
 
+    `slots` holds the distinct slots of each text.
+
     Toxic texts are rare, which pulls the bias down; the texts set aside for calibration then move
     it to where the two classes part best.
     """
@@ -72,13 +76,10 @@ def fit(texts: list[str | None], labels: list[int]) -> pd.DataFrame:
         shrunk = np.sign(z[at]) * np.maximum(np.abs(z[at]) - np.where(at == SLOTS, 0, L1), 0)
         return -shrunk / ((BETA + np.sqrt(n[at])) / ALPHA + L2)
 
-    rows = [np.append(np.unique(features(t)), SLOTS).astype(np.int32) for t in texts]
-    seen = np.zeros(SLOTS + 1, np.int64)
-    for at in rows:
+    seen = np.zeros(SLOTS, np.int32)
+    for at in slots:
         seen[at] += 1
-    seen[SLOTS] = MIN_DOCUMENTS
-    for i, at in enumerate(rows):
-        rows[i] = at[seen[at] >= MIN_DOCUMENTS]
+    rows = [np.append(at[seen[at] >= MIN_DOCUMENTS], np.int32(SLOTS)) for at in slots]
     examples = list(zip(rows, labels))
     aside = examples[::CALIBRATION_SHARE]
     for _ in range(PASSES):
@@ -101,21 +102,31 @@ def train(docs: DataFrame, labels: DataFrame, size: int = TRAINING_DOCUMENTS) ->
     `docs` has doc_id and text; `labels` has doc_id and toxic (0 or 1; rows without either are
     left out, and a document with several labels counts as toxic if one says so).  Documents are
     chosen and ordered by the hash of their ID, so the same tables give the same model; only the
-    chosen IDs, whose number `size` bounds, are sent to the scan of the texts.
+    chosen IDs, whose number `size` bounds, are sent to the scan of the texts.  Texts become slots
+    where they are read, so the one task that fits the weights never holds a text.
     """
     docs, order = docs.select("doc_id", "text"), F.xxhash64("id").alias("order")
     chosen = (labels.where("doc_id is not null and toxic is not null")
               .groupBy(F.col("doc_id").alias("id")).agg(F.max("toxic").alias("toxic"))
               .join(docs.select(F.col("doc_id").alias("id")).distinct(), "id", "left_semi")
               .select("id", "toxic", order).orderBy("order", "id").limit(size))
-    texts = docs.join(F.broadcast(chosen), docs["doc_id"] == chosen["id"]).select(
-        "order", "id", docs["text"], "toxic")
 
-    def run(frame: pd.DataFrame) -> pd.DataFrame:
-        frame = frame.drop_duplicates("id").sort_values(["order", "id"])
-        return fit(frame["text"].tolist(), frame["toxic"].tolist())
+    @F.pandas_udf("binary")
+    def distinct_slots(texts: pd.Series) -> pd.Series:
+        return pd.Series([np.unique(features(t)).astype(np.int32).tobytes() for t in texts])
+
+    examples = docs.join(F.broadcast(chosen), docs["doc_id"] == chosen["id"]).select(
+        "order", "id", distinct_slots(docs["text"].cast("string")).alias("slots"), "toxic")
+
+    def run(table: pa.Table) -> pa.Table:
+        ids, first = table["id"].to_pylist(), {}
+        for at in pc.sort_indices(table, [("order", "ascending"), ("id", "ascending")]).to_pylist():
+            first.setdefault(ids[at], at)
+        slots = [np.frombuffer(table["slots"][at].as_buffer(), np.int32) for at in first.values()]
+        labels = [table["toxic"][at].as_py() for at in first.values()]
+        return pa.Table.from_pandas(fit(slots, labels), preserve_index=False)
 
-    fitted = texts.groupBy().applyInPandas(run, "slot long, weight double").toPandas()
+    fitted = examples.groupBy().applyInArrow(run, "slot long, weight double").toPandas()
     return fitted.sort_values("slot", ignore_index=True)
 
 
