@@ -13,7 +13,8 @@ from array import array
 import regex
 from tokenizers import Tokenizer
 
-CACHE_WORDS = 300_000
+CACHE_WORDS = 150_000
+MET_SLOTS = 1 << 21
 SIMPLE = regex.compile("[!-~¡-¬®-į]+")
 PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
 
@@ -30,19 +31,25 @@ LETTERS = _byte_letters()
 
 
 class _Recent(dict):
-    """A memory of about twice `size` entries that forgets what was not used lately."""
+    """A memory of about twice `size` entries that forgets what was not used lately.
+
+    A key is kept from its second use on, so the many words that occur once take no room.
+    """
 
     def __init__(self, size: int):
         super().__init__()
-        self.size, self.older = size, {}
+        self.size, self.older, self.met = size, {}, bytearray(MET_SLOTS)
 
     def __missing__(self, key: str) -> bytes:
         value = self.older.get(key)
         if value is None:
-            value = self.find(key)
+            value, slot = self.find(key), hash(key) % MET_SLOTS
+            if not self.met[slot]:
+                self.met[slot] = 1
+                return value
         if len(key) <= 40:
             if len(self) >= self.size:
-                self.older = dict(self)
+                self.older, self.met = dict(self), bytearray(MET_SLOTS)
                 self.clear()
             self[key] = value
         return value
@@ -73,9 +80,10 @@ class WordIds(_Recent):
         self.tokenizer = Tokenizer.from_str(definition)
         self.pieces = _PieceIds(self.tokenizer.model, CACHE_WORDS)
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self[""] = b""
 
     def find(self, word: str) -> bytes:
+        if not word:
+            return b""
         if word.isascii() or max(word) < "\u0130":
             if word.isalpha():
                 return self.pieces[word.lower()]
@@ -83,7 +91,7 @@ class WordIds(_Recent):
                 return self.pieces[word[:-1].lower()] + self.pieces[word[-1]]
         if SIMPLE.fullmatch(word) and not any(s in word for s in self.special):
             return b"".join([self.pieces[p] for p in PIECES.findall(word.lower())])
-        found = self.tokenizer.encode(word, add_special_tokens=False).ids if word else []
+        found = self.tokenizer.encode(word, add_special_tokens=False).ids
         return array("I", found).tobytes()
 
     def of(self, text: str | None) -> bytes:
