@@ -31,25 +31,19 @@ LETTERS = _byte_letters()
 
 
 class _Recent(dict):
-    """A memory of about twice `size` entries that forgets what was not used lately.
-
-    A key is kept from its second use on, so the many words that occur once take no room.
-    """
+    """A memory of about twice `size` entries that forgets what was not used lately."""
 
     def __init__(self, size: int):
         super().__init__()
-        self.size, self.older, self.met = size, {}, bytearray(MET_SLOTS)
+        self.size, self.older = size, {}
 
     def __missing__(self, key: str) -> bytes:
         value = self.older.get(key)
         if value is None:
-            value, slot = self.find(key), hash(key) % MET_SLOTS
-            if not self.met[slot]:
-                self.met[slot] = 1
-                return value
-        if len(key) <= 40:
+            value = self.find(key)
+        if len(key) <= 40 and self.keeps(key):
             if len(self) >= self.size:
-                self.older, self.met = dict(self), bytearray(MET_SLOTS)
+                self.older = dict(self)
                 self.clear()
             self[key] = value
         return value
@@ -57,6 +51,9 @@ class _Recent(dict):
     def find(self, key: str) -> bytes:
         raise NotImplementedError
 
+    def keeps(self, key: str) -> bool:
+        return True
+
 
 class _PieceIds(_Recent):
     """Ids of lower-case pieces, which hold nothing that the vocabulary's merges stop at."""
@@ -72,10 +69,14 @@ class _PieceIds(_Recent):
 
 
 class WordIds(_Recent):
-    """Ids of single words as little-endian 32-bit integers; missing words are encoded."""
+    """Ids of single words as little-endian 32-bit integers; missing words are encoded.
+
+    A word is remembered from its second use on, so the many that occur once take no room here.
+    """
 
     def __init__(self, definition: str):
         super().__init__(CACHE_WORDS)
+        self.met = bytearray(MET_SLOTS)
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(definition)
         self.pieces = _PieceIds(self.tokenizer.model, CACHE_WORDS)
@@ -94,6 +95,11 @@ class WordIds(_Recent):
         found = self.tokenizer.encode(word, add_special_tokens=False).ids
         return array("I", found).tobytes()
 
+    def keeps(self, word: str) -> bool:
+        slot = hash(word) % MET_SLOTS
+        met, self.met[slot] = self.met[slot], 1
+        return met == 1
+
     def of(self, text: str | None) -> bytes:
         """Ids of a whole text; null counts as empty."""
         return b"".join(map(self.__getitem__, (text or "").replace("\n", " ").split(" ")))
