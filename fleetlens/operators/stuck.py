@@ -11,6 +11,8 @@ streaming job, which rebuilds only the chunks a micro-batch touched.
 
 from __future__ import annotations
 
+import sys
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -31,11 +33,30 @@ def local_runs(rows: DataFrame, chunk_ms: int = CHUNK_MS) -> DataFrame:
     return d.withColumn("_local", F.sum(change).over(w.rowsBetween(Window.unboundedPreceding, 0)))
 
 
-def pieces(local: DataFrame) -> DataFrame:
-    """One row per chunk-local run: start, end, length and reading."""
-    return (local.groupBy(*DEVICE, CHUNK, "_local")
-                 .agg(F.min("api_ingest_ts").alias("run_start_ms"), F.max("api_ingest_ts").alias("run_end_ms"),
-                      F.count(F.lit(1)).alias("run_length"), F.first("reading").alias("reading")))
+def pieces(rows: DataFrame, chunk_ms: int = CHUNK_MS, min_run: int = 1) -> DataFrame:
+    """One row per chunk-local run: start, end, length and reading.
+
+    Runs shorter than `min_run` are left out unless they touch an edge of their chunk, where they may
+    continue.  All of it follows from one sort of the rows.
+    """
+    order = Window.partitionBy(*DEVICE, CHUNK).orderBy(*ORDER)
+    whole = order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    d = rows.select(*DEVICE, *ORDER, "reading", floor_to("api_ingest_ts", chunk_ms).alias(CHUNK))
+    before = F.lag("reading").over(order)
+    starts = (d.withColumn("_starts", before.isNull() | ~F.col("reading").eqNullSafe(before))
+               .withColumn("_at", F.row_number().over(order))
+               .withColumn("_before", F.lag("api_ingest_ts").over(order))
+               .withColumn("_rows", F.count(F.lit(1)).over(whole))
+               .withColumn("_end", F.last("api_ingest_ts").over(whole))
+               .filter("_starts"))
+    following = F.lead("_at").over(order)
+    found = (starts.withColumn("_local", F.row_number().over(order).cast("long"))
+                   .withColumn("_is_last", following.isNull())
+                   .withColumn("run_length", F.coalesce(following, F.col("_rows") + 1) - F.col("_at"))
+                   .withColumn("run_end_ms", F.coalesce(F.lead("_before").over(order), "_end")))
+    return (found.filter((F.col("run_length") >= F.lit(min_run)) | (F.col("_local") == 1) | F.col("_is_last"))
+                 .select(*DEVICE, CHUNK, "_local", F.col("api_ingest_ts").alias("run_start_ms"), "run_end_ms",
+                         "run_length", "reading"))
 
 
 def chunk_offsets(piece_rows: DataFrame) -> DataFrame:
@@ -70,14 +91,14 @@ def runs_from_pieces(piece_rows: DataFrame, min_run: int = 5) -> DataFrame:
 def with_run_ids(rows: DataFrame, chunk_ms: int = CHUNK_MS) -> DataFrame:
     """Add `_run`, a per-device run number increasing in (api_ingest_ts, seq) order."""
     local = local_runs(rows, chunk_ms)
-    return (local.join(chunk_offsets(pieces(local)), DEVICE + [CHUNK], "inner")
+    return (local.join(chunk_offsets(pieces(rows, chunk_ms, min_run=sys.maxsize)), DEVICE + [CHUNK], "inner")
                  .withColumn("_run", F.col("_offset") + F.col("_local"))
                  .drop(CHUNK, "_local", "_offset"))
 
 
 def stuck_runs(rows: DataFrame, min_run: int = 5, chunk_ms: int = CHUNK_MS) -> DataFrame:
     """One row per run of at least `min_run` equal readings: start, end, length, reading."""
-    return runs_from_pieces(pieces(local_runs(rows, chunk_ms)), min_run)
+    return runs_from_pieces(pieces(rows, chunk_ms, min_run), min_run)
 
 
 def remove_stuck(rows: DataFrame, min_run: int = 5, chunk_ms: int = CHUNK_MS) -> DataFrame:

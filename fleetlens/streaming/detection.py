@@ -40,9 +40,12 @@ class FeedJob:
     """The steps that all jobs on the live feed share; `settle` says what happens to a micro-batch.
 
     Rows must arrive in order of `arrival_ts` from one micro-batch to the next.  With
-    `deduplicate=False` every valid row counts, repeated rows included.
+    `deduplicate=False` every valid row counts, repeated rows included.  Jobs that take rows however late
+    they are leave out the `labels`.
     """
 
+    labels = True
+
     def __init__(self, out: str, deduplicate: bool = True, ttl_ms: int = C.DEDUP_TTL_MS,
                  size_ms: int = C.WINDOW_MS, delay_ms: int = C.WATERMARK_DELAY_MS,
                  grace_ms: int = C.ALLOWED_LATENESS_MS, threshold: float = C.THRESHOLD_SIGMA):
@@ -60,17 +63,21 @@ class FeedJob:
             self.rest(spark, batch_id, numbers, slices)
             return
         seen = numbers.get("top")
-        rows = lateness.with_max_before(feed)
-        if seen is not None:
+        rows = lateness.with_max_before(feed) if self.labels else feed
+        if self.labels and seen is not None:
             rows = rows.withColumn(M, F.greatest(F.col(M), F.lit(seen)))
         kept = dedup.filter_range(rows)
         if self.deduplicate:
-            kept = self._drop_repeats(kept, slices.get("memory", {}), first).persist()
-            self.state.write(kept.select(*DEVICE, "uuid", "ts", "arrival_ts"), "memory", batch_id)
+            kept = self._drop_repeats(kept, slices.get("memory", {}), first)
+        kept = kept.persist()
+        if self.deduplicate:
+            recent = kept.where(F.col("arrival_ts") > last - self.ttl_ms)
+            self.state.write(recent.select(*DEVICE, "uuid", "ts", "arrival_ts"), "memory", batch_id)
             slices.setdefault("memory", {})[batch_id] = last
             slices["memory"] = {b: at for b, at in slices["memory"].items() if at > last - self.ttl_ms}
         after = numbers | {"top": top if seen is None else max(seen, top), "last": last}
-        labelled = lateness.classify_lateness(kept, self.size_ms, self.delay_ms, self.grace_ms)
+        labelled = (lateness.classify_lateness(kept, self.size_ms, self.delay_ms, self.grace_ms)
+                    if self.labels else kept)
         self.settle(feed, labelled, batch_id, numbers, after, slices)
         self.state.commit(spark, batch_id, after, slices)
         kept.unpersist()
@@ -281,26 +288,28 @@ def start_live(spark: SparkSession, source: str, job: FeedJob, checkpoint: str,
 class StuckRunTracker(FeedJob):
     """Runs of identical readings.
 
-    Deduplicated rows are stored per micro-batch; the pieces of every (device,
-    chunk) a micro-batch touched are rebuilt from the stored rows of that chunk
-    and stored under the batch ID (the newest version of a chunk wins).  Late
-    rows therefore land in the right place of a device's sequence.  Runs are
-    stitched from the small pieces table.
+    What a run needs of the deduplicated rows is stored per micro-batch; the pieces
+    of every (device, chunk) a micro-batch touched are rebuilt from its own and the
+    stored rows of that chunk and stored under the batch ID (the newest version of a
+    chunk wins).  Late rows therefore land in the right place of a device's sequence.
+    Runs are stitched from the small pieces table.
     """
 
+    labels = False
+
     def __init__(self, out: str, ttl_ms: int = C.DEDUP_TTL_MS, chunk_ms: int = 3_600_000):
         super().__init__(out, ttl_ms=ttl_ms)
         self.chunk_ms = chunk_ms
 
     def settle(self, feed, labelled, batch_id, before, after, slices):
         spark = feed.sparkSession
-        new = labelled.select(*FEED_COLUMNS, floor_to("api_ingest_ts", self.chunk_ms).alias("chunk"))
+        new = labelled.select(*DEVICE, *stuck.ORDER, "reading", floor_to("api_ingest_ts", self.chunk_ms).alias("chunk"))
         write_batch(new, self.out, "chunk_rows", batch_id, ["chunk"])
         touched = new.select(*DEVICE, "chunk").distinct()
-        stored = read_batches(spark, self.out, "chunk_rows", schema=new.schema).filter(F.col(BATCH) <= batch_id)
+        stored = read_batches(spark, self.out, "chunk_rows", schema=new.schema).filter(F.col(BATCH) < batch_id)
         # The join on the partition column lets dynamic partition pruning skip untouched chunks.
-        rows = stored.join(touched, DEVICE + ["chunk"], "left_semi").drop(BATCH, "chunk")
-        write_batch(stuck.pieces(stuck.local_runs(rows, self.chunk_ms)), self.out, "pieces", batch_id)
+        rows = stored.join(touched, DEVICE + ["chunk"], "left_semi").drop(BATCH).unionByName(new)
+        write_batch(stuck.pieces(rows, self.chunk_ms), self.out, "pieces", batch_id)
 
     def runs(self, spark: SparkSession, min_run: int = 5) -> DataFrame:
         piece_rows = latest_version(read_batches(spark, self.out, "pieces"), DEVICE + [stuck.CHUNK])

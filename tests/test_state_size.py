@@ -3,8 +3,10 @@
 import pytest
 from pyspark.sql import functions as F
 
+from fleetlens.operators import stuck
 from fleetlens.schema import MEASUREMENTS
 from fleetlens.sources.workspace import run_folder
+from fleetlens.streaming import detection as sd
 from fleetlens.streaming import jobs as sj
 
 MINUTE = 60_000
@@ -44,3 +46,16 @@ def test_minute_counters_are_forgotten_one_by_one(spark, folders):
         sj.run_rate_limit(spark, source, out, checkpoint, forget_ms=10 * MINUTE)
     position = {r["seq"]: r["position"] for r in sj.rate_limit_result(spark, out).collect()}
     assert (position[50], position[100], position[129]) == (2, 1, 3)
+
+
+def test_stuck_tracker_stores_no_message_ids(spark, folders):
+    source, out, checkpoint = folders
+    made_up_feed(spark, 10).write.parquet(source)
+    sd.run_detection(spark, source, sd.StuckRunTracker(out), checkpoint)
+    assert "uuid" not in spark.read.parquet(f"{out}/chunk_rows").columns
+
+
+def test_short_runs_inside_a_chunk_are_left_out(spark):
+    feed = made_up_feed(spark, 60)
+    found = stuck.pieces(feed, 60 * MINUTE, min_run=5).select("_local", "run_length").collect()
+    assert sorted(map(tuple, found)) == [(1, 1), (60, 1)]
