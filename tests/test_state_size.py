@@ -3,8 +3,8 @@
 import pytest
 from pyspark.sql import functions as F
 
-from fleetlens.operators import stuck
-from fleetlens.schema import MEASUREMENTS
+from fleetlens.operators import dedup, stuck
+from fleetlens.schema import DEVICE, MEASUREMENTS
 from fleetlens.sources.workspace import run_folder
 from fleetlens.streaming import detection as sd
 from fleetlens.streaming import jobs as sj
@@ -59,3 +59,11 @@ def test_short_runs_inside_a_chunk_are_left_out(spark):
     feed = made_up_feed(spark, 60)
     found = stuck.pieces(feed, 60 * MINUTE, min_run=5).select("_local", "run_length").collect()
     assert sorted(map(tuple, found)) == [(1, 1), (60, 1)]
+
+
+def test_deduplication_sorts_once_for_each_outcome(spark):
+    judged = dedup.annotate_ttl_chain(made_up_feed(spark, 10), [*DEVICE, "ts"])
+    plan = judged._jdf.queryExecution().sparkPlan().toString()
+    ordered = judged._jdf.queryExecution().executedPlan().toString()
+    assert "WindowGroupLimit" not in plan
+    assert ordered.count(" Sort [") <= 3  # one for early rows; one for later ones and one to judge them
