@@ -48,6 +48,14 @@ def test_minute_counters_are_forgotten_one_by_one(spark, folders):
     assert (position[50], position[100], position[129]) == (2, 1, 3)
 
 
+def test_deduplication_remembers_one_ttl(spark, folders):
+    source, out, checkpoint = folders
+    made_up_feed(spark, 100).write.parquet(source)
+    sj.run_stream_dedup(spark, source, out, checkpoint)
+    assert sj.stream_dedup_result(spark, out).count() == 100
+    assert spark.read.parquet(f"{out}/state/memory").count() == 10
+
+
 def test_stuck_tracker_stores_no_message_ids(spark, folders):
     source, out, checkpoint = folders
     made_up_feed(spark, 10).write.parquet(source)
