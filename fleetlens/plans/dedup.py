@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetlens import config as C
@@ -42,19 +42,23 @@ def dedup_state_size(spark: SparkSession, data_dir: str, ttl_ms: int = C.DEDUP_T
                      minute_ms: int = 60_000) -> DataFrame:
     """Live deduplication entries at the end of each minute with feed arrivals.
 
-    A kept row is live at minute end `end` when end - ttl < arrival_ts < end; it
-    is expanded to the (at most ttl / minute) minute ends it covers.
+    A kept row is live at minute end `end` when end - ttl < arrival_ts < end.  Rows of one device that are
+    live at the same ends count together; a device counts at the ends that its earlier rows don't reach.
+    Only the sums of all devices are spread over the (at most ttl / minute) minute ends they cover.
     """
     f = feed(spark, data_dir)
     kept = dedup.dedup_measurements(f)
-    a = F.col("arrival_ts")
-    first_end = floor_to(a, minute_ms) + F.lit(minute_ms)
-    last_end = floor_to(a + F.lit(ttl_ms - 1), minute_ms)
-    live = (kept.select(*DEVICE, F.explode(F.sequence(first_end, last_end, F.lit(minute_ms).cast("long")))
-                        .alias("_end"))
+    a, minute = F.col("arrival_ts"), F.lit(minute_ms).cast("long")
+    spans = kept.groupBy(*DEVICE, (floor_to(a, minute_ms) + minute).alias("_first"),
+                         floor_to(a + F.lit(ttl_ms - 1), minute_ms).alias("_last")).agg(F.count(F.lit(1)).alias("rows"))
+    reached = F.max("_last").over(Window.partitionBy(*DEVICE).orderBy("_first", "_last")
+                                  .rowsBetween(Window.unboundedPreceding, -1))
+    sums = (spans.withColumn("_new", F.greatest("_first", reached + minute))
+                 .groupBy("_first", "_new", "_last").agg(F.sum("rows").alias("rows"), F.count(F.lit(1)).alias("devices")))
+    live = (sums.withColumn("_end", F.explode(F.sequence("_first", "_last", minute)))
                 .groupBy("_end")
-                .agg(F.count(F.lit(1)).alias("live_rows"),
-                     F.count_distinct(*[F.col(c) for c in DEVICE]).alias("devices")))
+                .agg(F.sum("rows").alias("live_rows"),
+                     F.sum(F.when(F.col("_end") >= F.col("_new"), F.col("devices")).otherwise(0)).alias("devices")))
     minutes = f.select(floor_to(a, minute_ms).alias("minute_start_ms")).distinct()
     return (minutes.join(live, minutes["minute_start_ms"] + F.lit(minute_ms) == live["_end"], "left")
                    .select("minute_start_ms",

@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fleetlens.operators import dedup, stuck
+from fleetlens.plans import dedup as reports
 from fleetlens.schema import DEVICE, MEASUREMENTS
 from fleetlens.sources.workspace import run_folder
 from fleetlens.streaming import detection as sd
@@ -75,3 +76,12 @@ def test_deduplication_sorts_once_for_each_outcome(spark):
     ordered = judged._jdf.queryExecution().executedPlan().toString()
     assert "WindowGroupLimit" not in plan
     assert ordered.count(" Sort [") <= 3  # one for early rows; one for later ones and one to judge them
+
+
+def test_state_size_sums_up_before_it_spreads(spark, tmp_path):
+    made_up_feed(spark, 10).write.parquet(str(tmp_path / "measurements.parquet"))
+    report = reports.dedup_state_size(spark, str(tmp_path))
+    lines = report._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    spread = next(i for i, line in enumerate(lines) if "Generate explode" in line)
+    assert "Aggregate" in lines[spread + 1]
+    assert [r["live_rows"] for r in report.orderBy("minute_start_ms").collect()] == [*range(1, 11)]
