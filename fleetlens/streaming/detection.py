@@ -118,9 +118,11 @@ class WindowDetector(FeedJob):
 
     def settle(self, feed, labelled, batch_id, before, after, slices):
         rows, spark = slices.setdefault("rows", {}), feed.sparkSession
-        self.state.write(labelled.where(F.col(LABEL) != LATE_DROPPED).select(*FEED_COLUMNS, WS), "rows", batch_id)
+        new = labelled.where(F.col(LABEL) != LATE_DROPPED).select(*FEED_COLUMNS, WS)
+        closes = F.col(WS) <= after["top"] - self.close_after_ms
+        closing = self._open_rows(spark, rows).unionByName(new).where(closes)
+        self.state.write(new.where(~closes), "rows", batch_id)
         rows[batch_id] = after["top"]
-        closing = self._open_rows(spark, rows).where(F.col(WS) <= after["top"] - self.close_after_ms)
         if "top" in before:
             closing = closing.where(F.col(WS) > before["top"] - self.close_after_ms)
         write_batch(self._score(closing), self.out, "alerts", batch_id)

@@ -57,6 +57,13 @@ def test_deduplication_remembers_one_ttl(spark, folders):
     assert spark.read.parquet(f"{out}/state/memory").count() == 10
 
 
+def test_detector_stores_only_open_windows(spark, folders):
+    source, out, checkpoint = folders
+    made_up_feed(spark, 100).write.parquet(source)
+    sd.run_detection(spark, source, sd.WindowDetector(out), checkpoint)
+    assert spark.read.parquet(f"{out}/state/rows").count() == 2
+
+
 def test_stuck_tracker_stores_no_message_ids(spark, folders):
     source, out, checkpoint = folders
     made_up_feed(spark, 10).write.parquet(source)
