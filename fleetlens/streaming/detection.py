@@ -184,9 +184,11 @@ class LiveAlerts(WindowDetector):
         after |= {"stretch": stretches.agg(F.max("stretch")).first()[0], "silent": False}
         on_time = labelled.where(F.col(LABEL) == ON_TIME).withColumn(
             "second", floor_to("arrival_ts", self.second_ms)).join(stretches, "second")
-        self.state.write(on_time.select(*FEED_COLUMNS, WS, "stretch"), "rows", batch_id)
+        new = on_time.select(*FEED_COLUMNS, WS, "stretch").persist()
+        write_batch(self._close(spark, rows, before, after, stretches, feed, new), self.out, "alerts", batch_id)
+        self.state.write(new.where(F.col(WS) + self.size_ms + self.delay_ms > after["top"]), "rows", batch_id)
         rows[batch_id] = after["top"]
-        write_batch(self._close(spark, rows, before, after, stretches, feed), self.out, "alerts", batch_id)
+        new.unpersist()
         slices["rows"] = {b: top for b, top in rows.items() if top >= after["top"] - self.size_ms - self.delay_ms}
         stretches.unpersist()
 
@@ -199,10 +201,12 @@ class LiveAlerts(WindowDetector):
         super().rest(spark, batch_id, numbers, slices)
 
     def _close(self, spark: SparkSession, batches, before: dict, after: dict, stretches: DataFrame | None = None,
-               feed: DataFrame | None = None) -> DataFrame:
-        """The alerts of the windows that close between two states of the stream."""
+               feed: DataFrame | None = None, new: DataFrame | None = None) -> DataFrame:
+        """The alerts of the windows that close between two states of the stream, over stored and `new` rows."""
         reach = self.size_ms + self.delay_ms
         rows = self.state.read(spark, "rows", batches, f"{FEED}, {WS} long, stretch long")
+        if new is not None:
+            rows = rows.unionByName(new)
         if "top" in before:
             rows = rows.where(F.col(WS) + reach > before["top"])
         opened = rows.groupBy(*DEVICE, WS).agg(F.min("stretch").alias("stretch"))
