@@ -289,17 +289,6 @@ def start_live(spark: SparkSession, source: str, job: FeedJob, checkpoint: str,
                          checkpoint, "append", "live_alerts", every)
 
 
-# --- deduplication ---------------------------------------------------------------------
-
-class Deduplicator(FeedJob):
-    """Appends the valid rows that survive both duplicate checks to the table `kept`, late ones too."""
-
-    labels = False
-
-    def settle(self, feed, labelled, batch_id, before, after, slices):
-        write_batch(labelled, self.out, "kept", batch_id)
-
-
 # --- stuck sensors ----------------------------------------------------------------------
 
 class StuckRunTracker(FeedJob):
